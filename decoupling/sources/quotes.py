@@ -139,13 +139,16 @@ def raw_panel(quotes: DataFrame, calendar: DataFrame | None = None) -> DataFrame
 def fill_gaps(panel: DataFrame, columns: list[str], key: str = "symbol", order: str = "date") -> DataFrame:
     """Each value, else the last earlier known one of its series, else the next later one.
 
-    The backward pass runs over descending dates with a growing frame, which is
-    linear per series; an unbounded-following frame would be quadratic.
+    Both directions are computed from the raw values: the backward pass runs
+    first over descending dates with a growing frame (linear per series; an
+    unbounded-following frame would be quadratic), then the forward pass in
+    ascending order, which later per-series windows reuse without a new sort.
     """
     fwd = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     back = Window.partitionBy(key).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = panel.withColumns({c: F.last(c, ignorenulls=True).over(fwd) for c in columns})
-    return out.withColumns({c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(back)) for c in columns})
+    out = panel.withColumns({f"_next_{c}": F.last(c, ignorenulls=True).over(back) for c in columns})
+    out = out.withColumns({c: F.coalesce(F.last(c, ignorenulls=True).over(fwd), F.col(f"_next_{c}")) for c in columns})
+    return out.drop(*[f"_next_{c}" for c in columns])
 
 
 def price_panel(quotes: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
