@@ -190,7 +190,7 @@ def merge_quotes(versions: DataFrame, late: DataFrame, table: DataFrame) -> tupl
     received_at and row_id). Symbols touched by late rows, and symbols whose
     span covers a trading date that only late rows bring, are rebuilt from
     their merged versions on the new calendar; every other symbol keeps its
-    rows. Returns (new versions, new table).
+    rows. Returns (new versions, new table, rebuilt symbols).
     """
     late_versions = q.latest_per_key(
         q.valid_keys(late), ["symbol", "date"], ["received_at", "row_id"], PRICE_FIELDS, partition_by=["symbol"]
@@ -208,7 +208,7 @@ def merge_quotes(versions: DataFrame, late: DataFrame, table: DataFrame) -> tupl
     rebuilt_versions = merged.join(touched, "symbol", "left_semi")
     rebuilt = q.fill_gaps(q.densify(q.clean_prices(rebuilt_versions), calendar, PRICE_FIELDS), PRICE_FIELDS).select(*PRICES.fieldNames())
     kept = table.join(touched, "symbol", "left_anti")
-    return merged, kept.unionByName(rebuilt)
+    return merged, kept.unionByName(rebuilt), touched
 
 
 def merge_late_quotes(spark: SparkSession, source: str, cutoff=None) -> DataFrame:
@@ -231,7 +231,7 @@ def merge_late_quotes(spark: SparkSession, source: str, cutoff=None) -> DataFram
         f"{folder}/versions",
     )
     for _ in range(2):
-        new_versions, new_table = merge_quotes(versions, late, table)
+        new_versions, new_table, _ = merge_quotes(versions, late, table)
         versions = write_table(new_versions.select(*version_cols), f"{folder}/versions")
         table = write_table(new_table, f"{folder}/raw_prices", PRICES)
     return read_current(spark, f"{folder}/raw_prices", PRICES)
