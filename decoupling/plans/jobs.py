@@ -31,6 +31,15 @@ log = logging.getLogger("decoupling")
 
 _LANDED: dict = {}
 
+PANEL_LABELS = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("rolling_corr", T.DoubleType()),
+        T.StructField("label", T.IntegerType()),
+    ]
+)
+
 
 def _once(spark: SparkSession, source: str, job: str, build):
     key = (spark.sparkContext.applicationId, source.rstrip("/"), job)
@@ -56,11 +65,15 @@ def feature_job(spark: SparkSession, source: str) -> DataFrame:
     frame = label_frame(feature_frame(prices, index, bench))
     obs = Observation("features")
     frame = frame.observe(obs, F.count_if(F.col("symbol") != F.lit(bench)).alias("panel_rows"))
-    kept = inputs.complete_rows(frame, bench)
-    staged = replace_table(kept.select(*FEATURES.fieldNames(), "label"), f"{folder}/feature_rows")
+    staged = replace_table(
+        frame.select(*FEATURES.fieldNames(), "label"),
+        f"{folder}/panel_frame",
+    )
     counts = obs.get
-    features = replace_table(staged.select(*FEATURES.fieldNames()), f"{folder}/features", FEATURES)
-    replace_table(staged.select("date", "symbol", F.col("label").cast("int")), f"{folder}/labels", LABELS)
+    kept = inputs.complete_rows(staged, bench)
+    features = replace_table(kept.select(*FEATURES.fieldNames()), f"{folder}/features", FEATURES)
+    replace_table(kept.select("date", "symbol", F.col("label").cast("int")), f"{folder}/labels", LABELS)
+    replace_table(staged.select("date", "symbol", "rolling_corr", F.col("label").cast("int")), f"{folder}/panel_labels", PANEL_LABELS)
     n_kept = features.count()
     log.info("feature rows kept %d, dropped as incomplete %d", n_kept, counts["panel_rows"] - n_kept)
     _LANDED[(spark.sparkContext.applicationId, source.rstrip("/"), "feature_job")] = folder
@@ -77,8 +90,8 @@ def landed_folder(spark: SparkSession, source: str) -> str:
 
 
 def landed(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One table written by the feature job: raw_prices, raw_vix, features or labels."""
-    schema = {"raw_prices": PRICES, "raw_vix": INDEX, "features": FEATURES, "labels": LABELS}[name]
+    """One table written by the feature job: raw_prices, raw_vix, features, labels (feature rows) or panel_labels (every panel row)."""
+    schema = {"raw_prices": PRICES, "raw_vix": INDEX, "features": FEATURES, "labels": LABELS, "panel_labels": PANEL_LABELS}[name]
     return read_current(spark, f"{landed_folder(spark, source)}/{name}", schema)
 
 

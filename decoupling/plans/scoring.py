@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from decoupling.functions import above, indicator, nan_to_null
 from decoupling.operators import markov, metrics
-from decoupling.plans import inputs
 from decoupling.sources.quotes import latest_per_key
 from decoupling.sources.tables import read_table
 
@@ -32,7 +31,10 @@ def latest_scores(spark: SparkSession, source: str, drop_null_first: bool = Fals
 
 
 def panel_labels(spark: SparkSession, source: str) -> DataFrame:
-    return inputs.lazy_feature_frame(spark, source).select("date", "symbol", "label")
+    """Breakdown labels of every panel row, from the feature job's tables of this session."""
+    from decoupling.plans import jobs
+
+    return jobs.landed(spark, source, "panel_labels").select("date", "symbol", "label")
 
 
 def scored_labels(spark: SparkSession, source: str) -> DataFrame:
@@ -84,8 +86,9 @@ def dwell_confirmation(spark: SparkSession, source: str, tau: float = markov.TAU
 
 def transitions_from_labels(spark: SparkSession, source: str) -> DataFrame:
     """Transition matrix fitted on the breakdown labels of the feature rows."""
-    frame = inputs.lazy_feature_frame(spark, source)
-    rows = inputs.complete_rows(frame, inputs.benchmark_of(spark, source))
+    from decoupling.plans import jobs
+
+    rows = jobs.landed(spark, source, "labels")
     return markov.fit_transitions(rows.select("date", "symbol", F.col("label").alias("state")))
 
 
