@@ -90,23 +90,60 @@ def _sig(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * x))
 
 
-def cell_sequence(x: np.ndarray, bundle: Bundle) -> np.ndarray:
-    """Logits (n, L) of sequences x (n, L, F), one per step."""
+@dataclass
+class Layer:
+    """Weights of one direction of one cell layer (gate blocks i, f, g, o)."""
+
+    w_input: np.ndarray
+    w_hidden: np.ndarray
+    b_input: np.ndarray
+    b_hidden: np.ndarray
+
+
+@dataclass
+class Network:
+    """A stack of cell layers, each with one or two directions, and a linear head on the last layer's output."""
+
+    layers: list[list[Layer]]
+    head_w: np.ndarray
+    head_b: np.ndarray
+
+    @classmethod
+    def of(cls, bundle: Bundle) -> "Network":
+        return cls([[Layer(bundle.w_input, bundle.w_hidden, bundle.b_input, bundle.b_hidden)]], bundle.head_w, bundle.head_b)
+
+
+def run_direction(x: np.ndarray, layer: Layer, reverse: bool = False) -> np.ndarray:
+    """Hidden states (n, L, H) of one direction over sequences x (n, L, F); state starts at zero."""
     n, steps, _ = x.shape
-    hsz = bundle.hidden
+    hsz = layer.w_hidden.shape[1]
     h = np.zeros((n, hsz))
     c = np.zeros((n, hsz))
-    out = np.empty((n, steps))
-    bias = bundle.b_input + bundle.b_hidden
-    for t in range(steps):
-        a = x[:, t, :] @ bundle.w_input.T + h @ bundle.w_hidden.T + bias
+    out = np.empty((n, steps, hsz))
+    bias = layer.b_input + layer.b_hidden
+    order = range(steps - 1, -1, -1) if reverse else range(steps)
+    for t in order:
+        a = x[:, t, :] @ layer.w_input.T + h @ layer.w_hidden.T + bias
         i, f, g, o = (a[:, k * hsz : (k + 1) * hsz] for k in range(4))
         c = _sig(f) * c + _sig(i) * np.tanh(g)
         h = _sig(o) * np.tanh(c)
-        out[:, t] = h @ bundle.head_w[0] + bundle.head_b[0]
+        out[:, t, :] = h
     return out
 
 
+def network_logits(x: np.ndarray, net: Network) -> np.ndarray:
+    """Logits (n, L) of sequences x (n, L, F): layers in turn, directions concatenated, then the head."""
+    inp = x
+    for directions in net.layers:
+        inp = np.concatenate([run_direction(inp, layer, reverse=k == 1) for k, layer in enumerate(directions)], axis=-1)
+    return inp @ net.head_w[0] + net.head_b[0]
+
+
+def cell_sequence(x: np.ndarray, bundle: Bundle) -> np.ndarray:
+    """Logits (n, L) of sequences x (n, L, F) under a bundle's single layer, one per step."""
+    return network_logits(x, Network.of(bundle))
+
+
 def cell_single_step(x: np.ndarray, bundle: Bundle) -> np.ndarray:
     """Logits (n,) of one step from zero state: h = sig(o)·tanh(sig(i)·tanh(g))."""
     hsz = bundle.hidden
@@ -140,17 +177,20 @@ def score_features(df: DataFrame, bundle: Bundle, cols: list[str] = FEATURE_COLU
     return out.withColumn("p_anom", sigmoid("logit"))
 
 
-def score_sequences(df: DataFrame, bundle: Bundle, x: str = "x", out: str = "logits") -> DataFrame:
-    """Adds per-step logits of each sequence; a sequence with a NULL element gives NULL."""
+def score_sequences(df: DataFrame, bundle: Bundle | Network, x: str = "x", out: str = "logits") -> DataFrame:
+    """Adds per-step logits of each sequence; a sequence with a NULL element gives NULL.
+
+    `bundle` may also be a stacked or bidirectional `Network`.
+    """
     spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(bundle)
+    shared = spark.sparkContext.broadcast(Network.of(bundle) if isinstance(bundle, Bundle) else bundle)
 
     @F.pandas_udf("array<double>")
     def seq_udf(seqs: pd.Series) -> pd.Series:
         if len(seqs) == 0:
             return pd.Series([], dtype=object)
         arr = np.stack([np.stack([np.asarray(step, dtype=float) for step in s]) for s in seqs])
-        logits = cell_sequence(arr, shared.value)
+        logits = network_logits(arr, shared.value)
         return pd.Series(list(logits))
 
     has_null = F.exists(F.col(x), lambda step: F.exists(step, lambda v: v.isNull() | F.isnan(v)))
