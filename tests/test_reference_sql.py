@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from decoupling.plans import scoring, scoring_sql, series, series_sql
+from decoupling.plans import feeds, feeds_sql, jobs, jobs_sql, landing, scoring, scoring_sql, series, series_sql, training
 from oracle import compare
 
 KEY = ["date", "symbol"]
@@ -89,3 +89,24 @@ def test_feature_rows_match(spark, sf001):
 def test_small_scale_panel(spark):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     compare(series.breakdown_view(spark, src), src, series_sql.BREAKDOWN_VIEW_SQL, KEY)
+
+
+OTHER = [
+    (landing, feeds_sql, "load_vol_index", ["date"]),
+    (feeds, feeds_sql, "scan_index", ["date"]),
+    (feeds, feeds_sql, "key_violations", KEY),
+    (feeds, feeds_sql, "late_arrivals", ["vendor", "bucket"]),
+    (feeds, feeds_sql, "delivery_reconciliation", ["batch_id"]),
+    (feeds, feeds_sql, "union_series", ["row_id"]),
+    (training, jobs_sql, "training_set", KEY),
+    (training, jobs_sql, "chronological_split", KEY),
+    (training, jobs_sql, "class_balance", ["split"]),
+    (jobs, jobs_sql, "panel_extent", None),
+    (jobs, jobs_sql, "correlation_timeline", ["series", "date"]),
+    (jobs, jobs_sql, "quantile_labels", KEY),
+]
+
+
+@pytest.mark.parametrize("module,sql,name,keys", OTHER, ids=[o[2] for o in OTHER])
+def test_feed_and_report_queries(spark, odd, module, sql, name, keys):
+    compare(getattr(module, name)(spark, odd), odd, getattr(sql, name.upper() + "_SQL"), keys)
