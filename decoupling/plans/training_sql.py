@@ -1,0 +1,93 @@
+"""Reference SQL (DuckDB dialect) for scoring with the stored model, written as list arithmetic.
+
+One cell step from zero state: a = W_in·x + b_in + b_h (256 rows: blocks i, f, g, o of 64),
+h = sig(o)·tanh(sig(i)·tanh(g)), logit = head_w·h + head_b, on features scaled by the bundle's scaler.
+"""
+
+from decoupling.plans.jobs_sql import TRAINING_CTES
+
+SCORE_CTES = TRAINING_CTES + """
+, w AS (
+  SELECT
+    (SELECT vals FROM model_bundle WHERE tensor = 'cell.w_input') AS wi,
+    (SELECT vals FROM model_bundle WHERE tensor = 'cell.b_input') AS bi,
+    (SELECT vals FROM model_bundle WHERE tensor = 'cell.b_hidden') AS bh,
+    (SELECT vals FROM model_bundle WHERE tensor = 'head.w') AS hw,
+    (SELECT vals FROM model_bundle WHERE tensor = 'head.b') AS hb,
+    (SELECT vals FROM model_bundle WHERE tensor = 'scaler.mean') AS mu,
+    (SELECT vals FROM model_bundle WHERE tensor = 'scaler.scale') AS sd
+),
+x AS (
+  SELECT f.date, f.symbol,
+    [returns, log_returns, volatility, rolling_corr, corr_zscore, vol_zscore, vix, vix_delta] AS raw
+  FROM features f
+),
+scaled AS (
+  SELECT x.date, x.symbol, list_transform(range(8), lambda j: (x.raw[j + 1] - w.mu[j + 1]) / w.sd[j + 1]) AS v,
+    list_count(x.raw) = 8 AS complete
+  FROM x, w
+),
+gates AS (
+  SELECT s.date, s.symbol, s.complete,
+    list_transform(range(256), lambda r: list_sum(list_transform(range(8), lambda j: w.wi[r * 8 + j + 1] * s.v[j + 1])) + w.bi[r + 1] + w.bh[r + 1]) AS a
+  FROM scaled s, w
+),
+hidden AS (
+  SELECT g.date, g.symbol, g.complete,
+    list_transform(range(64), lambda k: (1 / (1 + exp(-g.a[193 + k]))) * tanh((1 / (1 + exp(-g.a[1 + k]))) * tanh(g.a[129 + k]))) AS h
+  FROM gates g
+),
+scored AS (
+  SELECT h.date, h.symbol,
+    CASE WHEN h.complete THEN list_sum(list_transform(range(64), lambda k: w.hw[k + 1] * h.h[k + 1])) + w.hb[1] END AS logit
+  FROM hidden h, w
+)
+"""
+
+LSTM_SCORE_SQL = SCORE_CTES + "SELECT date, symbol, logit, 1 / (1 + exp(-logit)) AS p_anom FROM scored"
+
+WEIGHTED_LOG_LOSS_SQL = SCORE_CTES + """
+, losses AS (
+  SELECT s.split, 5 * s.label * (greatest(-c.logit, 0) + ln(1 + exp(-abs(c.logit))))
+      + (1 - s.label) * (greatest(c.logit, 0) + ln(1 + exp(-abs(c.logit)))) AS loss
+  FROM scored c JOIN split s ON s.date = c.date AND s.symbol = c.symbol WHERE c.logit IS NOT NULL
+)
+SELECT split, count(*) AS n_rows, avg(loss) AS loss FROM losses GROUP BY split
+UNION ALL SELECT NULL, count(*), avg(loss) FROM losses
+"""
+
+PREDICTION_JOB_SQL = SCORE_CTES + """
+, tm AS (SELECT vals AS t FROM model_bundle WHERE tensor = 'filter.transition'),
+probs AS (SELECT date, symbol, 1 / (1 + exp(-logit)) AS p FROM scored),
+seq AS (SELECT date, symbol, p, row_number() OVER (PARTITION BY symbol ORDER BY date) AS t FROM probs),
+filt AS (
+  WITH RECURSIVE rec(symbol, t, date, p, cn, ca) AS (
+    SELECT DISTINCT symbol, 0::BIGINT, NULL::DATE, NULL::DOUBLE, 0.5::DOUBLE, 0.5::DOUBLE FROM seq
+    UNION ALL
+    SELECT s.symbol, s.t, s.date, s.p,
+      CASE WHEN s.p IS NULL THEN r.cn ELSE
+        (r.cn * tm.t[1] + r.ca * tm.t[3]) * least(greatest(1 - s.p, 1e-10), 1) /
+        ((r.cn * tm.t[1] + r.ca * tm.t[3]) * least(greatest(1 - s.p, 1e-10), 1)
+         + (r.cn * tm.t[2] + r.ca * tm.t[4]) * least(greatest(s.p, 1e-10), 1) + 1e-10) END,
+      CASE WHEN s.p IS NULL THEN r.ca ELSE
+        (r.cn * tm.t[2] + r.ca * tm.t[4]) * least(greatest(s.p, 1e-10), 1) /
+        ((r.cn * tm.t[1] + r.ca * tm.t[3]) * least(greatest(1 - s.p, 1e-10), 1)
+         + (r.cn * tm.t[2] + r.ca * tm.t[4]) * least(greatest(s.p, 1e-10), 1) + 1e-10) END
+    FROM rec r JOIN seq s ON s.symbol = r.symbol AND s.t = r.t + 1, tm
+  )
+  SELECT date, symbol, p AS p_anom,
+    CASE WHEN p IS NOT NULL THEN cn END AS post_normal, CASE WHEN p IS NOT NULL THEN ca END AS post_anomalous
+  FROM rec WHERE t > 0
+),
+marked AS (
+  SELECT *, CASE WHEN post_anomalous > 0.7 THEN 1 ELSE 0 END AS above,
+    sum(CASE WHEN post_anomalous > 0.7 THEN 0 ELSE 1 END) OVER (PARTITION BY symbol ORDER BY date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM filt
+),
+lengths AS (SELECT *, CASE WHEN above = 1 THEN count(*) OVER (PARTITION BY symbol, run, above) ELSE 0 END AS len FROM marked)
+SELECT date, symbol, p_anom, post_normal, post_anomalous,
+  CASE WHEN post_normal IS NULL THEN NULL WHEN post_anomalous > post_normal THEN 'A' ELSE 'N' END AS state,
+  CASE WHEN len >= 3 THEN 1 ELSE 0 END AS flag
+FROM lengths
+"""
