@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from decoupling.functions import log_ratio, nan_to_null, ratio
 from decoupling.sources.quotes import BENCHMARK
-from decoupling.workspace import bounded_broadcast
+from decoupling.workspace import bounded_broadcast, by_series
 
 VOLATILITY_WINDOW = 20
 CORRELATION_WINDOW = 60
@@ -142,16 +142,21 @@ def daily_inputs(prices: DataFrame, index: DataFrame, benchmark: str, calendar:
     return days.join(benchmark_returns(prices, benchmark), "date", "left")
 
 
-def feature_frame(prices: DataFrame, index: DataFrame, benchmark: str | None = None, calendar: DataFrame | None = None) -> DataFrame:
+def feature_frame(
+    prices: DataFrame, index: DataFrame, benchmark: str | None = None, calendar: DataFrame | None = None, rows: int | None = None
+) -> DataFrame:
     """Every feature of every panel row, before the completeness filter.
 
     Columns: date, symbol, close, returns, log_returns, volatility, bench_ret,
     rolling_corr, corr_zscore, vol_zscore, vix, vix_delta. `calendar` (a table
     with a `date` column, one row per trading day) saves a pass over `prices`.
+    `rows`, the panel's approximate row count when known, sizes the partitions
+    of the window stage; a panel already partitioned that way is not shuffled
+    again.
     """
     bench = resolve_benchmark(prices) if benchmark is None else benchmark
     days = bounded_broadcast(daily_inputs(prices, index, bench, calendar))
-    df = prices.select("date", "symbol", "close")
+    df = by_series(prices.select("date", "symbol", "close"), rows=rows)
     df = simple_returns(df)
     df = log_returns(df)
     df = df.join(days, "date", "left")

@@ -59,10 +59,10 @@ def feature_job(spark: SparkSession, source: str) -> DataFrame:
     every feature except vix_delta present.
     """
     folder = _tables(spark, source, "feature_job")
-    prices, _ = land_prices(read_table(spark, source, "quotes"), folder)
+    prices, report = land_prices(read_table(spark, source, "quotes"), folder)
     index, _ = land_index(read_table(spark, source, "vol_index"), folder)
     bench = resolve_benchmark(prices)
-    frame = label_frame(feature_frame(prices, index, bench))
+    frame = label_frame(feature_frame(prices, index, bench, rows=report.get("keys")))
     obs = Observation("features")
     frame = frame.observe(obs, F.count_if(F.col("symbol") != F.lit(bench)).alias("panel_rows"))
     staged = replace_table(

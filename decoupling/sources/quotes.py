@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from decoupling.functions import nan_to_null, positive_or_null
 from decoupling.sources.tables import PRICE_FIELDS, PRICES
-from decoupling.workspace import bounded_broadcast
+from decoupling.workspace import bounded_broadcast, series_partitions
 
 SALT_BUCKETS = 64
 BENCHMARK = "MKT"
@@ -35,8 +35,8 @@ def latest_per_key(
     Phase one groups by key and a hash salt of the rank columns, so even a key
     holding a third of all rows is split over `buckets` tasks and combined
     map-side; phase two combines at most `buckets` partial rows per key. With
-    `partition_by`, phase two runs on that hash partitioning and the result keeps
-    it. `count_as` adds the number of input rows of each key; `conflict_as`
+    `partition_by`, phase two runs on that hash partitioning (with the partition
+    count of a per-series window stage) and the result keeps it. `count_as` adds the number of input rows of each key; `conflict_as`
     adds whether the key's rows carry more than one distinct tuple of `values`
     (compared through a 64-bit hash in which NULL, NaN and each value differ).
     """
@@ -51,7 +51,7 @@ def latest_per_key(
         aggs += [F.min(h).alias("_hmin"), F.max(h).alias("_hmax")]
     partial = df.groupBy(*keys, salt).agg(*aggs)
     if partition_by:
-        partial = partial.repartition(*partition_by)
+        partial = partial.repartition(series_partitions(df.sparkSession), *partition_by)
     final = [F.max_by("_v", "_k").alias("_v"), F.max("_k").alias("_k")]
     if count_as:
         final.append(F.sum("_n").alias(count_as))

@@ -22,6 +22,10 @@ log = logging.getLogger("decoupling")
 DEFAULT_BROADCAST_ROWS = 2_000_000
 BROADCAST_ROWS_CONF = "decoupling.broadcast.maxRows"
 
+# Rows of a series panel one window task handles; the windows span up to 120 rows.
+DEFAULT_ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK_CONF = "decoupling.window.rowsPerTask"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up when it is missing in local mode."""
@@ -52,6 +56,31 @@ def job_folder(spark: SparkSession, source: str, job: str) -> str:
     return f"{shared_root(spark)}/decoupling/{digest}/{job}"
 
 
+def series_partitions(spark: SparkSession, rows: int | None = None) -> int:
+    """Partitions for a stage of per-series windows.
+
+    The rolling windows cost CPU in proportion to rows times frame length, far
+    more than the bytes they shuffle, so the count is fixed up front rather than
+    left to adaptive coalescing, which sizes partitions by shuffled bytes and
+    would merge a narrow (date, symbol, close) shuffle into a few tasks. The
+    floor is `spark.sql.shuffle.partitions`; with a known row count it grows to
+    keep at most `decoupling.window.rowsPerTask` rows in a task.
+    """
+    try:
+        base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    except ValueError:
+        base = spark.sparkContext.defaultParallelism
+    if not rows:
+        return max(base, 1)
+    per_task = int(spark.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
+    return max(base, 1, -(-rows // per_task))
+
+
+def by_series(df: DataFrame, key: str = "symbol", rows: int | None = None) -> DataFrame:
+    """Hash-partition rows by series for a chain of per-series windows."""
+    return df.repartition(series_partitions(df.sparkSession, rows), key)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
