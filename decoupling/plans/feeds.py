@@ -15,8 +15,8 @@ from decoupling.plans import inputs
 from decoupling.plans.landing import land_index, land_prices
 from decoupling.sources import index as index_source
 from decoupling.sources import quotes as q
-from decoupling.sources.sinks import export_csv as write_csv, read_csv, read_current, replace_table as write_table
-from decoupling.sources.tables import MODEL_BUNDLE, PRICE_FIELDS, PRICES, QUOTES, read_table
+from decoupling.sources.sinks import export_csv as write_csv, ingest_csv, read_csv, read_current, replace_table as write_table
+from decoupling.sources.tables import INDEX, MODEL_BUNDLE, PRICE_FIELDS, PRICES, QUOTES, read_table
 from decoupling.workspace import bounded_broadcast, job_folder
 
 log = logging.getLogger("decoupling")
@@ -105,6 +105,30 @@ def export_csv(spark: SparkSession, source: str) -> DataFrame:
     return read_csv(spark, f"{folder}/csv/prices", PRICES)
 
 
+def ingest_prices(spark: SparkSession, source: str) -> DataFrame:
+    """Two-step landing of prices: stage the repaired panel as CSV, then ingest that file into the table.
+
+    The ingest takes the eight columns by name from the staged file's header,
+    parses dates and casts every value to the table's type, then replaces the
+    table's rows. The staged file is the hand-off point between the feed
+    download and the load, so either step can be rerun alone.
+    """
+    folder = job_folder(spark, source, "ingest_prices")
+    prices, _ = land_prices(read_table(spark, source, "quotes"), folder)
+    staged = f"{folder}/staged/prices"
+    write_csv(prices, staged)
+    return ingest_csv(spark, staged, PRICES, f"{folder}/raw_prices")
+
+
+def ingest_index(spark: SparkSession, source: str) -> DataFrame:
+    """Two-step landing of the index: stage (date, vix) as CSV, then ingest it into the table by column name."""
+    folder = job_folder(spark, source, "ingest_index")
+    index, _ = land_index(read_table(spark, source, "vol_index"), folder)
+    staged = f"{folder}/staged/vix"
+    write_csv(index, staged)
+    return ingest_csv(spark, staged, INDEX, f"{folder}/raw_vix")
+
+
 def replace_table(spark: SparkSession, source: str) -> DataFrame:
     """Write the price table twice, the second time without one symbol; return what the table holds."""
     panel = inputs.lazy_panel(spark, source)

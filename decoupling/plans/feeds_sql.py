@@ -48,3 +48,6 @@ FROM deliveries d FULL OUTER JOIN landed l ON l.batch_id = d.batch_id
 UNION_SERIES_SQL = """
 SELECT row_id, batch_id, date, symbol, open, high, low, close, adj_close, volume, received_at FROM quotes
 """
+
+# The staged CSV ingest of the index lands exactly the rows of the direct load.
+INGEST_INDEX_SQL = LOAD_VOL_INDEX_SQL

@@ -112,6 +112,9 @@ features AS (
 
 LOAD_QUOTES_SQL = PANEL_CTES + "SELECT date, symbol, open, high, low, close, adj_close, volume FROM panel"
 
+# The staged CSV ingest of prices lands exactly the rows of the direct load.
+INGEST_PRICES_SQL = LOAD_QUOTES_SQL
+
 MISSING_COUNT_SQL = PANEL_CTES + """
 SELECT b.column_name, b.n AS before, a.n AS after FROM (
   SELECT 'open' AS column_name, count(*) FILTER (WHERE open IS NULL) AS n FROM raw_panel UNION ALL

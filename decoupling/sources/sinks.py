@@ -12,7 +12,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SNAPSHOT_PREFIX = "snapshot-"
@@ -98,3 +99,42 @@ def write_json(df: DataFrame, path: str) -> None:
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+def _parsed(raw: Column, name: str, kind: T.DataType) -> Column:
+    """A CSV text field as `kind`; an empty field is NULL, a field that does not parse fails the task."""
+    if isinstance(kind, T.StringType):
+        return raw
+    if isinstance(kind, T.IntegralType):
+        # Integral columns may arrive as "1234.0" when the writer held them as floats.
+        num = raw.try_cast("double")
+        value = F.when(num == F.floor(num), num.cast(kind))
+    else:
+        value = raw.try_cast(kind)
+    bad = raw.isNotNull() & value.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {name}: "), raw))).otherwise(value).cast(kind)
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV folder with a header, taking the schema's columns by name.
+
+    Columns may come in any order and extra columns are ignored; a missing
+    column is an error. Every field is read as text and then parsed, so a date
+    with a time part (``2024-01-02 00:00:00``) is still a date, and a value
+    that does not parse stops the job instead of becoming NULL.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST").csv(path)
+    present = {c.lower(): c for c in raw.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}")
+    return raw.select(*[_parsed(F.col(f"`{present[f.name.lower()]}`"), f.name, f.dataType).alias(f.name) for f in schema.fields])
+
+
+def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, table: str) -> DataFrame:
+    """Replace the table at `table` with the rows of the CSV folder at `path`, columns taken by name.
+
+    A field that does not parse fails the write before its snapshot commits,
+    so the table keeps its previous rows.
+    """
+    return replace_table(read_csv_by_name(spark, path, schema), table, schema)

@@ -86,6 +86,10 @@ def test_feature_rows_match(spark, sf001):
     compare(jobs.feature_job(spark, sf001), sf001, series_sql.FEATURE_JOB_SQL, KEY)
 
 
+def test_staged_price_ingest_matches_the_panel(spark, odd):
+    compare(feeds.ingest_prices(spark, odd), odd, series_sql.INGEST_PRICES_SQL, KEY)
+
+
 def test_small_scale_panel(spark):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     compare(series.breakdown_view(spark, src), src, series_sql.BREAKDOWN_VIEW_SQL, KEY)
@@ -93,6 +97,7 @@ def test_small_scale_panel(spark):
 
 OTHER = [
     (landing, feeds_sql, "load_vol_index", ["date"]),
+    (feeds, feeds_sql, "ingest_index", ["date"]),
     (feeds, feeds_sql, "scan_index", ["date"]),
     (feeds, feeds_sql, "key_violations", KEY),
     (feeds, feeds_sql, "late_arrivals", ["vendor", "bucket"]),
