@@ -11,9 +11,11 @@ from decoupling.functions.columns import (
     nan_to_null,
     positive_or_null,
     ratio,
+    scalars,
     sigmoid,
     softplus,
     utc_date,
+    with_scalars,
 )
 
 __all__ = [
@@ -27,7 +29,9 @@ __all__ = [
     "nan_to_null",
     "positive_or_null",
     "ratio",
+    "scalars",
     "sigmoid",
     "softplus",
     "utc_date",
+    "with_scalars",
 ]

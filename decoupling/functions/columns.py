@@ -8,7 +8,7 @@ an infinity.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -97,3 +97,18 @@ def clip(c: str | Column, lo: float, hi: float) -> Column:
     """Bound a non-NULL value to [lo, hi]; NULL stays NULL."""
     c = col(c)
     return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
+
+
+def scalars(one_row: DataFrame) -> dict[str, Column]:
+    """Each column of a one-row DataFrame as a scalar subquery column.
+
+    Spark evaluates the row once and uses its values like literals in the
+    outer plan, so attaching a global aggregate needs no join. More than one
+    row is an error at run time.
+    """
+    return {c: one_row.select(c).scalar() for c in one_row.columns}
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """`df` with the columns of a one-row aggregate added to every row."""
+    return df.withColumns(scalars(one_row))

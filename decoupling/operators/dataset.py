@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from decoupling.functions import scalars
 from decoupling.sources.tables import FEATURE_COLUMNS
 from decoupling.workspace import bounded_broadcast
 
@@ -60,9 +61,10 @@ def scaler_stats(rows: DataFrame, cols: list[str] = FEATURE_COLUMNS) -> DataFram
 
 
 def standardize(rows: DataFrame, stats: DataFrame, cols: list[str] = FEATURE_COLUMNS, out: str = "scaled") -> DataFrame:
-    """Adds `out` = [(x - m)/s] in column order; NULL stays NULL. The stats are one broadcast row."""
-    scaled = F.array(*[(F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}") for c in cols])
-    return rows.crossJoin(F.broadcast(stats)).withColumn(out, scaled).drop(*[f"m_{c}" for c in cols], *[f"s_{c}" for c in cols])
+    """Adds `out` = [(x - m)/s] in column order; NULL stays NULL. The stats are one row, read as scalars."""
+    st = scalars(stats)
+    scaled = F.array(*[(F.col(c) - st[f"m_{c}"]) / st[f"s_{c}"] for c in cols])
+    return rows.withColumn(out, scaled)
 
 
 def build_sequences(rows: DataFrame, length: int = 10, vector: str = "scaled", label: str = "label", key: str = "symbol", order: str = "date") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from decoupling.functions import indicator
+from decoupling.functions import indicator, scalars
 from decoupling.operators.features import ordered, trailing
 
 CORR_THRESHOLD = 0.1
@@ -61,13 +61,12 @@ def volatility_quantile(features: DataFrame, q: float = 0.8, exact: bool = True,
 def quantile_labels(features: DataFrame, q: float = 0.8, corr_below: float = 0.2, exact: bool = True) -> DataFrame:
     """1 where rolling_corr < corr_below and volatility is above its global q quantile.
 
-    The quantile is one aggregate row, attached to every feature row by a
-    broadcast of that single row.
+    The quantile is one aggregate row, read into every feature row as a
+    scalar subquery.
     """
-    quant = F.broadcast(volatility_quantile(features, q, exact))
-    out = features.select("date", "symbol", "rolling_corr", "volatility").crossJoin(quant)
-    label = indicator((F.col("rolling_corr") < F.lit(corr_below)) & (F.col("volatility") > F.col("q")))
-    return out.select("date", "symbol", F.col("q").cast("double").alias("q"), label.alias("label"))
+    quant = scalars(volatility_quantile(features, q, exact))["q"].cast("double")
+    label = indicator((F.col("rolling_corr") < F.lit(corr_below)) & (F.col("volatility") > quant))
+    return features.select("date", "symbol", quant.alias("q"), label.alias("label"))
 
 
 def runs(df: DataFrame, flag: str, key: str = "symbol", order: str = "date", run: str = "run_id") -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from decoupling.functions import indicator
+from decoupling.functions import indicator, scalars
 
 SCORE_BUCKETS = 1024
 
@@ -29,10 +29,10 @@ def score_table(scored: DataFrame, score: str = "score", label: str = "label", b
     s = F.col(score)
     rows = scored.where(s.isNotNull() & F.col(label).isNotNull()).select(s.cast("double").alias("score"), F.col(label).cast("long").alias("label"))
     st = rows.groupBy("score").agg(F.sum("label").alias("pos"), (F.count(F.lit(1)) - F.sum("label")).alias("neg"))
-    rng = F.broadcast(st.agg(F.min("score").alias("_lo"), F.max("score").alias("_hi")))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(F.floor((F.col("_hi") - F.col("score")) / width * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
-    st = st.crossJoin(rng).withColumn("bucket", bucket.cast("int")).drop("_lo", "_hi")
+    rng = scalars(st.agg(F.min("score").alias("lo"), F.max("score").alias("hi")))
+    width = rng["hi"] - rng["lo"]
+    bucket = F.when(width > 0, F.least(F.floor((rng["hi"] - F.col("score")) / width * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
+    st = st.withColumn("bucket", bucket.cast("int"))
     per_bucket = st.groupBy("bucket").agg(
         F.sum("pos").alias("b_pos"),
         F.sum("neg").alias("b_neg"),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from decoupling.functions import with_scalars
 from decoupling.operators import lstm, markov, metrics
 from decoupling.operators.features import feature_frame, resolve_benchmark
 from decoupling.operators.labels import label_frame, quantile_labels as quantile_rule, runs
@@ -141,7 +142,7 @@ def model_metrics(joined: DataFrame, name: str, score: str, cutoff: float) -> Da
     scored = joined.select(F.col(score).alias("score"), "label")
     prf = metrics.precision_recall_f1(scored, cutoff=cutoff).select("precision", "recall", "f1")
     table = metrics.score_table(scored)
-    both = prf.crossJoin(metrics.roc_auc(table)).crossJoin(metrics.pr_auc(table))
+    both = with_scalars(with_scalars(prf, metrics.roc_auc(table)), metrics.pr_auc(table))
     return both.select(F.lit(name).alias("model"), *METRIC_NAMES)
 
 
@@ -152,7 +153,7 @@ def evaluate(joined: DataFrame) -> DataFrame:
     for name, score, cutoff in MODELS:
         m = model_metrics(joined, name, score, cutoff)
         per_model = m if per_model is None else per_model.unionByName(m)
-    return per_model.crossJoin(F.broadcast(size))
+    return with_scalars(per_model, size)
 
 
 METRICS_DOC = T.StructType(
@@ -283,7 +284,7 @@ def episode_metrics(spark: SparkSession, source: str) -> DataFrame:
     al = rows.where(F.col("alert").isNotNull()).groupBy("symbol", "alert").agg(F.max("label").alias("hit"))
     e = ep.agg(F.count(F.lit(1)).alias("n_episodes"), F.count_if(F.col("hit") == 1).alias("n_detected"))
     a = al.agg(F.count(F.lit(1)).alias("n_alerts"), F.count_if(F.col("hit") == 1).alias("n_true_alerts"))
-    out = e.crossJoin(a)
+    out = with_scalars(e, a)
 
     def ratio(num: str, den: str):
         return F.coalesce(F.try_divide(F.col(num).cast("double"), F.col(den).cast("double")), F.lit(0.0))

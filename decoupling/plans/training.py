@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decoupling.functions import with_scalars
 from decoupling.operators import dataset, lstm, markov, metrics, training
 from decoupling.plans import jobs
 from decoupling.sources.sinks import replace_table
@@ -89,7 +90,7 @@ def validate(rows: DataFrame) -> DataFrame:
     rows = rows.where(F.col("p_anom").isNotNull())
     loss = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(lstm.weighted_log_loss_expr()).alias("loss"))
     table = metrics.score_table(rows.select(F.col("p_anom").alias("score"), "label"))
-    return loss.crossJoin(metrics.roc_auc(table)).crossJoin(metrics.average_precision(table))
+    return with_scalars(with_scalars(loss, metrics.roc_auc(table)), metrics.average_precision(table))
 
 
 def lstm_validate(spark: SparkSession, source: str) -> DataFrame:

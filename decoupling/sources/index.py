@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoupling.functions import nan_to_null
+from decoupling.functions import nan_to_null, scalars
 
 
 def index_table(vol_index: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def scan_index(vol_index: DataFrame, start=None, end=None) -> DataFrame:
     rows = vol_index.select("date", F.col("level").alias("vix"))
     if start is not None and end is not None:
         return rows.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-    lo = F.col("lo") if start is None else F.lit(start)
-    hi = F.col("hi") if end is None else F.lit(end)
-    ranged = rows.crossJoin(F.broadcast(bounds))
-    return ranged.where((F.col("date") >= lo) & (F.col("date") < hi)).select("date", "vix")
+    b = scalars(bounds)
+    lo = b["lo"] if start is None else F.lit(start)
+    hi = b["hi"] if end is None else F.lit(end)
+    return rows.where((F.col("date") >= lo) & (F.col("date") < hi))
