@@ -38,3 +38,18 @@ def test_ranks_inside_a_run_of_ties_settle_at_once(spark):
 
 def test_empty_column_has_no_quantile(spark):
     assert exact_quantile(frame(spark, [None, None]), "x", 0.8) is None
+
+
+def test_sketch_quantile_rank_is_within_its_bound(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from decoupling.plans import jobs
+
+    q = jobs.quantile_labels_approx(spark, sf001).select("q").first()["q"]
+    vol = jobs.landed(spark, sf001, "features").select("volatility").where(F.col("volatility").isNotNull())
+    n = vol.count()
+    c = vol.agg(F.count_if(F.col("volatility") < q).alias("lt"), F.count_if(F.col("volatility") <= q).alias("le")).first()
+    target = 0.8 * (n - 1)
+    # q sits at ranks lt .. le - 1; the nearest of them must be within 0.001 n of the target.
+    nearest = min(max(target, c["lt"]), max(c["le"] - 1, c["lt"]))
+    assert abs(nearest - target) <= 0.001 * n
