@@ -116,8 +116,11 @@ def lstm_train_epoch(spark: SparkSession, source: str, seed: int = 42) -> DataFr
     """One shuffled pass of mini-batch training from fresh weights; the epoch's mean loss."""
     _, _, _, sharded, _, shape = _fit_inputs(spark, source)
     state = training.TrainState(training.init_params(shape, seed), np.zeros(shape.size()), np.zeros(shape.size()))
-    _, loss = training.train_epoch(sharded, state, shape, epoch=0, seed=seed)
-    n = sharded.count()
+    try:
+        _, loss = training.train_epoch(sharded, state, shape, epoch=0, seed=seed)
+        n = sharded.count()
+    finally:
+        sharded.unpersist()
     return spark.createDataFrame([(0, n, float(loss))], "epoch int, n_rows bigint, train_loss double")
 
 
@@ -125,8 +128,17 @@ def fit(spark: SparkSession, source: str, max_epochs: int = 100, patience: int =
     """Train with early stopping on validation loss; returns (best bundle, epoch history rows)."""
     rows, mean, scale, sharded, valid, shape = _fit_inputs(spark, source, hidden)
     state = training.TrainState(training.init_params(shape, seed), np.zeros(shape.size()), np.zeros(shape.size()))
-    best, best_loss, stale, history = None, math.inf, 0, []
     transition = np.array(markov.TWO_STATE)
+    try:
+        best, history = _epochs(sharded, valid, state, shape, mean, scale, transition, max_epochs, patience, lr, seed)
+    finally:
+        sharded.unpersist()
+    return best, history
+
+
+def _epochs(sharded, valid, state, shape, mean, scale, transition, max_epochs, patience, lr, seed):
+    """Train epoch by epoch, keeping the bundle with the strictly lowest validation loss."""
+    best, best_loss, stale, history = None, math.inf, 0, []
     for epoch in range(max_epochs):
         state, train_loss = training.train_epoch(sharded, state, shape, epoch, lr=lr, seed=seed)
         bundle = training.bundle_of(state.params, shape, mean, scale, transition)
@@ -140,7 +152,6 @@ def fit(spark: SparkSession, source: str, max_epochs: int = 100, patience: int =
             stale += 1
             if stale >= patience:
                 break
-    sharded.unpersist()
     return best, history
 
 
