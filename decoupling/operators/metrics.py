@@ -11,7 +11,7 @@ from a table with one row per bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decoupling.functions import indicator, scalars
@@ -68,19 +68,19 @@ def score_table(scored: DataFrame, score: str = "score", label: str = "label", b
     )
 
 
-def roc_auc(table: DataFrame) -> DataFrame:
-    """Probability that a positive scores above a negative, ties counting half; NULL for one class."""
-    area = F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2.0))
-    p, n = F.first("P"), F.first("N")
-    return table.agg(F.when((p > 0) & (n > 0), area / (p.cast("double") * n)).alias("roc_auc"))
-
-
 def _precision(tp, fp):
     return tp.cast("double") / (tp + fp)
 
 
-def pr_auc(table: DataFrame) -> DataFrame:
-    """Trapezoid area under the precision-recall curve, from the point (recall 0, precision 1).
+def roc_auc_value() -> Column:
+    """Aggregate over a score table: probability that a positive scores above a negative, ties counting half; NULL for one class."""
+    area = F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2.0))
+    p, n = F.first("P"), F.first("N")
+    return F.when((p > 0) & (n > 0), area / (p.cast("double") * n))
+
+
+def pr_auc_value() -> Column:
+    """Aggregate over a score table: trapezoid area under the precision-recall curve, from (recall 0, precision 1).
 
     A point's predecessor is the next higher score, whose counts are
     (tp - pos, fp - neg); the highest score's predecessor is the end point.
@@ -91,14 +91,37 @@ def pr_auc(table: DataFrame) -> DataFrame:
     prev_prec = F.when(prev_tp + prev_fp == 0, F.lit(1.0)).otherwise(_precision(prev_tp, prev_fp))
     area = F.sum(pos.cast("double") * (prec + prev_prec) / 2.0)
     p = F.first("P")
-    return table.agg(F.when(p > 0, area / p).alias("pr_auc"))
+    return F.when(p > 0, area / p)
 
 
-def average_precision(table: DataFrame) -> DataFrame:
-    """Step-wise sum of recall increments times precision; NULL without positives."""
+def average_precision_value() -> Column:
+    """Aggregate over a score table: step-wise sum of recall increments times precision; NULL without positives."""
     area = F.sum(F.col("pos").cast("double") * _precision(F.col("tp"), F.col("fp")))
     p = F.first("P")
-    return table.agg(F.when(p > 0, area / p).alias("average_precision"))
+    return F.when(p > 0, area / p)
+
+
+CURVE_AREAS = {"roc_auc": roc_auc_value, "pr_auc": pr_auc_value, "average_precision": average_precision_value}
+
+
+def curve_areas(table: DataFrame, names: list[str]) -> DataFrame:
+    """One row with the named areas (roc_auc, pr_auc, average_precision), all from one pass over the score table."""
+    return table.agg(*[CURVE_AREAS[n]().alias(n) for n in names])
+
+
+def roc_auc(table: DataFrame) -> DataFrame:
+    """One row: the ROC-AUC of a score table."""
+    return curve_areas(table, ["roc_auc"])
+
+
+def pr_auc(table: DataFrame) -> DataFrame:
+    """One row: the trapezoid PR-AUC of a score table."""
+    return curve_areas(table, ["pr_auc"])
+
+
+def average_precision(table: DataFrame) -> DataFrame:
+    """One row: the step-wise average precision of a score table."""
+    return curve_areas(table, ["average_precision"])
 
 
 def pr_curve(table: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,7 +143,7 @@ def model_metrics(joined: DataFrame, name: str, score: str, cutoff: float) -> Da
     scored = joined.select(F.col(score).alias("score"), "label")
     prf = metrics.precision_recall_f1(scored, cutoff=cutoff).select("precision", "recall", "f1")
     table = metrics.score_table(scored)
-    both = with_scalars(with_scalars(prf, metrics.roc_auc(table)), metrics.pr_auc(table))
+    both = with_scalars(prf, metrics.curve_areas(table, ["roc_auc", "pr_auc"]))
     return both.select(F.lit(name).alias("model"), *METRIC_NAMES)
 
 
@@ -179,10 +180,16 @@ def document_rows(doc: DataFrame) -> DataFrame:
 
 
 def evaluation_job(spark: SparkSession, source: str) -> DataFrame:
-    """Five metrics each for raw and smoothed scores; writes the metrics document and the per-class report."""
-    joined = evaluated_rows(spark, source)
-    rows = evaluate(joined).persist()
+    """Five metrics each for raw and smoothed scores; writes the metrics document and the per-class report.
+
+    The predictions-to-labels join runs once: its rows are cached (spilling to
+    disk when they do not fit in memory) and every metric reads the cache
+    instead of repeating the shuffle join.
+    """
     folder = _tables(spark, source, "evaluation_job")
+    keep = [*[score for _, score, _ in MODELS], "label"]
+    joined = evaluated_rows(spark, source).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = evaluate(joined).persist()
     write_json(metrics_document(rows), f"{folder}/metrics")
     reports = None
     for name, score, cutoff in MODELS:
@@ -190,6 +197,8 @@ def evaluation_job(spark: SparkSession, source: str) -> DataFrame:
         rep = rep.select(F.concat_ws("\t", F.lit(name), "row_name", *[F.format_number(c, 4) for c in ("precision", "recall", "f1")], "support").alias("value"))
         reports = rep if reports is None else reports.unionByName(rep)
     reports.coalesce(1).write.mode("overwrite").text(f"{folder}/classification_report")
+    rows.count()
+    joined.unpersist()
     return rows.select("model", *METRIC_NAMES, F.col("n_rows").cast("bigint"), "anomaly_ratio")
 
 

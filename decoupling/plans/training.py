@@ -90,7 +90,7 @@ def validate(rows: DataFrame) -> DataFrame:
     rows = rows.where(F.col("p_anom").isNotNull())
     loss = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(lstm.weighted_log_loss_expr()).alias("loss"))
     table = metrics.score_table(rows.select(F.col("p_anom").alias("score"), "label"))
-    return with_scalars(with_scalars(loss, metrics.roc_auc(table)), metrics.average_precision(table))
+    return with_scalars(loss, metrics.curve_areas(table, ["roc_auc", "average_precision"]))
 
 
 def lstm_validate(spark: SparkSession, source: str) -> DataFrame:
