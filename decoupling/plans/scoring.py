@@ -13,6 +13,7 @@ from decoupling.functions import above, indicator, nan_to_null
 from decoupling.operators import markov, metrics
 from decoupling.sources.quotes import latest_per_key
 from decoupling.sources.tables import read_table
+from decoupling.workspace import by_series
 
 TAU_GRID = [round(0.5 + 0.05 * i, 2) for i in range(9)]
 K_GRID = [1, 2, 3, 4, 5]
@@ -113,17 +114,22 @@ def state_switches(spark: SparkSession, source: str) -> DataFrame:
 def tune_run_rule(filtered: DataFrame, labels: DataFrame, taus=TAU_GRID, ks=K_GRID) -> DataFrame:
     """Grid search of (tau, k) of the run rule for the best F1 against labels.
 
-    The filter runs once; each grid tau is one copy of the rows, whose runs are
-    numbered per series; every k is then one conditional count of the same
-    rows. Ties go to the lowest tau, then the lowest k; if every F1 is 0 the
-    defaults (0.7, 3, 0) are returned.
+    The filter runs once. Labels (one row per key) are attached by a left
+    join, so runs still span every filtered row, and the rows are partitioned
+    by series once; each grid tau is then one copy of the rows made inside
+    its partition, so the copies are never shuffled. Runs are numbered per
+    series and tau; every k is one conditional count of the same rows. Ties
+    go to the lowest tau, then the lowest k; if every F1 is 0 the defaults
+    (0.7, 3, 0) are returned.
     """
-    grid = filtered.select("date", "symbol", "post_anomalous", F.explode(F.array(*[F.lit(float(t)) for t in taus])).alias("tau"))
+    tagged = labels.select("date", "symbol", "label", F.lit(True).alias("_labelled"))
+    rows = filtered.select("date", "symbol", "post_anomalous").join(tagged, ["date", "symbol"], "left")
+    grid = by_series(rows).select("date", "symbol", "post_anomalous", "label", "_labelled", F.explode(F.array(*[F.lit(float(t)) for t in taus])).alias("tau"))
     grid = grid.withColumn("_above", indicator(F.col("post_anomalous") > F.col("tau")))
     w = Window.partitionBy("symbol", "tau").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     grid = grid.withColumn("_run", F.when(F.col("_above") == 1, F.sum(1 - F.col("_above")).over(w)))
     grid = grid.withColumn("_len", F.when(F.col("_above") == 1, F.count(F.lit(1)).over(Window.partitionBy("symbol", "tau", "_run"))).otherwise(0))
-    joined = grid.join(labels, ["date", "symbol"])
+    joined = grid.where(F.col("_labelled"))
     y = F.col("label") == 1
     counts = joined.groupBy("tau").agg(
         *[F.count_if(y & (F.col("_len") >= k)).alias(f"tp{k}") for k in ks],
