@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decoupling.llm import id_files, packing, token_counts
+from decoupling.llm import decontamination, id_files, near_copies, packing, repeated_text, token_counts
 from decoupling.llm.scratch import written
 
 
@@ -32,3 +32,27 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, of how many items, and how much of each document is that?"""
+    found = decontamination.benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Which passages repeat an earlier document's, and where do they stand?"""
+    return repeated_text.repeated_passages(_table(spark, folder, "documents")).drop("text_key")
+
+
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near-copies of each other? Each with its fingerprint and its group's smallest id."""
+    groups = near_copies.near_copy_groups(_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
