@@ -18,22 +18,16 @@ from pyspark.sql import functions as F
 
 from decoupling.llm.batches import text_slices, texts_of
 from decoupling.llm.scratch import written
+from decoupling.llm.words import words_of
 
 WINDOW_WORDS = 10
 
 # Windows that one pass over the documents looks for; a larger benchmark takes more passes.
 PASS_WINDOWS = 500_000
 
-# Bytes outside words become spaces, A-Z become a-z: digits, letters and all non-ASCII characters are left.
-_WORD_BYTES = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256)).lower()
-
 SCHEMA = "doc_id long, text string, n_words long, n_hit long, item_ids array<string>, spans array<struct<start:int,end:int>>"
 
 
-def words_of(text: str) -> list[bytes]:
-    return text.encode().translate(_WORD_BYTES).split()
-
-
 def item_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """(item_id, words): every run of `window_words` consecutive words, or all words of a shorter item."""
 

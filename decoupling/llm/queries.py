@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decoupling.llm import decontamination, id_files, near_copies, packing, repeated_text, token_counts
+from decoupling.llm import (
+    decontamination,
+    id_files,
+    license_scan,
+    near_copies,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_text,
+    token_counts,
+    url_filter,
+)
 from decoupling.llm.scratch import written
 
 
@@ -56,3 +67,36 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near-copies of each other? Each with its fingerprint and its group's smallest id."""
     groups = near_copies.near_copy_groups(_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents do the quality rules keep, once it is known how far each rule can be trusted?"""
+    judged = quality_rules.judged_documents(_table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *measures, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "quality")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents carry license phrases or notices, and where do the phrases stand?"""
+    found = license_scan.license_labels(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages does the crawl allow, by rule or by how their address is spelled?"""
+    return url_filter.judged_urls(_table(spark, folder, "pages")).select("page_id", "host", "path", "rule", "verdict", "p_block")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are good enough to train on, by their text and by their site?"""
+    return quality_classifier.judged_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
