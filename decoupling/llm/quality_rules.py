@@ -41,7 +41,7 @@ RULES = {
     "capitals": ("n_capitals", "word_chars", 0.5, None),
     "long_words": ("word_chars", "n_words", 20, None),
     "varied_words": ("n_words - n_distinct", "n_words", 0.8, 0.5),
-    "prose_length": ("-n_words", "1", -3, -50),
+    "few_words": ("-n_words", "1", -3, None),
 }
 
 
