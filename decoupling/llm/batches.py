@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 8 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:

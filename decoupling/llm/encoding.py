@@ -39,6 +39,19 @@ def shared_model(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+class _Codes(dict):
+    """Numbers pieces in the order in which they are first looked up."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list = []
+
+    def __missing__(self, piece) -> int:
+        code = self[piece] = len(self)
+        self.new.append(piece)
+        return code
+
+
 class TextEncoder:
     """Encodes lists of texts; keeps the ids of every piece it has met.
 
@@ -58,32 +71,37 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._codes: dict = {}
+        self._codes = _Codes()
         self._first = np.zeros(0, np.int64)
         self._size = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
     def _ids_of(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = [len(ids) for ids in encoded]
-        return np.fromiter((i for ids in encoded for i in ids), np.uint32, sum(sizes)), sizes
-
-    def _learn(self, pieces: set) -> None:
+        # A few texts at a time: the library keeps some hundred bytes for each id.
+        found = [np.zeros(0, np.uint32)]
+        for start in range(0, len(texts), 20):
+            found += [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts[start : start + 20], add_special_tokens=False)]
+        return np.concatenate(found), [len(ids) for ids in found[1:]]
+
+    def _learn(self, pieces: list) -> None:
+        """Encode pieces that have just got the next codes."""
         # A text's first piece stands in a tuple: it has no space in front.
-        others = [p for p in pieces if type(p) is tuple or not p or " " in p]
-        words = list(pieces.difference(others))
+        plain = np.array([type(p) is str and p != "" and " " not in p for p in pieces], bool)
+        words = [p for p, is_plain in zip(pieces, plain.tolist()) if is_plain]
+        others = [p for p, is_plain in zip(pieces, plain.tolist()) if not is_plain]
         # Words go in long runs; an id that starts with a space starts the next word.
         ids, _ = self._ids_of([" " + " ".join(words[i : i + 1000]) for i in range(0, len(words), 1000)])
         sizes = np.diff(np.append(np.flatnonzero(self._opens[ids]), len(ids)))
         if len(sizes) != len(words):
             raise ValueError("the vocabulary is not byte-level: words can't be told apart by their leading space")
         more, more_sizes = self._ids_of([p[0] if type(p) is tuple else " " + p for p in others])
-        sizes = np.concatenate([sizes, np.array(more_sizes, np.int64)])
-        self._first = np.append(self._first, len(self._ids) + np.cumsum(sizes) - sizes)
-        self._size = np.append(self._size, sizes)
+        first, size = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        size[plain], size[~plain] = sizes, more_sizes
+        first[plain] = len(self._ids) + np.cumsum(sizes) - sizes
+        first[~plain] = len(self._ids) + len(ids) + np.cumsum(more_sizes, dtype=np.int64) - size[~plain]
+        self._first = np.append(self._first, first)
+        self._size = np.append(self._size, size)
         self._ids = np.concatenate([self._ids, ids, more])
-        at = len(self._codes)
-        self._codes.update(zip(words + others, range(at, at + len(pieces))))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text."""
@@ -98,10 +116,10 @@ class TextEncoder:
             pieces += own
         if len(self._codes) > MAX_PIECES:
             self._forget()
-        new = set(pieces).difference(self._codes)
-        if new:
-            self._learn(new)
         codes = np.fromiter(map(self._codes.__getitem__, pieces), np.int64, len(pieces))
+        if self._codes.new:
+            self._learn(self._codes.new)
+            self._codes.new = []
         sizes = self._size[codes]
         before = np.cumsum(sizes) - sizes
         where = np.repeat(self._first[codes] - before, sizes) + np.arange(int(sizes.sum()))

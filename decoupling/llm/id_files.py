@@ -47,15 +47,16 @@ def encode_documents(docs: DataFrame, end_id: int | None = 0, model_path: str |
 
 def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """One binary value for each count of elements."""
-    ends = np.append(0, np.cumsum(counts)) * values.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(values)]).cast(pa.binary())
+    ends = (np.append(0, np.cumsum(counts)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
 
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a binary column one after the other, and where each value ends."""
-    data = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
-    sizes = np.array([len(value) for value in column.to_pylist()], np.int64)
-    return data, np.cumsum(sizes)
+    """All bytes of a binary column without nulls, one value after the other, and where each ends."""
+    column = column.cast(pa.binary())
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]], ends[1:] - ends[0]
 
 
 def id_counts(encoded: DataFrame) -> dict[int, int]:
