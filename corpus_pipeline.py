@@ -16,8 +16,8 @@ from decoupling.llm.scratch import written
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose doc_id is chosen; a null id matches a null id."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(chosen.select("doc_id"), F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi").select("row.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

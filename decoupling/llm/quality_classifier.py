@@ -23,9 +23,9 @@ from decoupling.llm.words import words_of
 # Labelled documents that the classifier is fitted on at most; which ones depends on their ids' hashes alone.
 TRAINING_DOCUMENTS = 20_000
 
-# Words that tell the classes apart best, and the fewest training documents such a word stands in.
+# Words that tell the classes apart best, and the least gain in log-likelihood that isn't put down to chance.
 TELLING_WORDS = 256
-WORD_SUPPORT = 5
+WORD_GAIN = 5.0
 
 # Quantiles of each measure at which the classifier may change its mind.
 STEPS = (0.02, 0.1, 0.5, 0.9, 0.98)
@@ -55,7 +55,7 @@ def _telling_words(sample: DataFrame) -> list[bytes]:
     totals = sample.agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")).first()
     counts = sample.select("text", "good").mapInArrow(present, "word binary, good int").groupBy("word").agg(F.sum("good").alias("g"), F.sum(1 - F.col("good")).alias("b"))
     part = lambda n, total: n * F.log((n + 0.5) / (total * (F.col("g") + F.col("b")) / (totals.good + totals.bad) + 0.5))
-    scored = counts.where(F.col("g") + F.col("b") >= WORD_SUPPORT).select("word", (part(F.col("g"), totals.good) + part(F.col("b"), totals.bad)).alias("told"))
+    scored = counts.select("word", (part(F.col("g"), totals.good) + part(F.col("b"), totals.bad)).alias("told")).where(F.col("told") >= WORD_GAIN)
     return [bytes(row.word) for row in scored.orderBy(F.desc("told"), "word").limit(TELLING_WORDS).collect()]
 
 
@@ -65,7 +65,7 @@ def _features(texts: list[str], words: list[bytes]) -> tuple[np.ndarray, np.ndar
     has = np.zeros((len(texts), len(words)), np.float32)
     for k, text in enumerate(texts):
         has[k, [codes[word] for word in codes.keys() & set(words_of(text))]] = 1
-    return np.array([_measures(text) for text in texts], np.float64).reshape(len(texts), -1), has
+    return np.array([_measures(text) for text in texts], np.float32).reshape(len(texts), -1), has
 
 
 def _design(measures: np.ndarray, has: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -104,13 +104,13 @@ def document_evidence(docs: DataFrame, labels: DataFrame, training_documents: in
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             measures, has = _features(texts_of(batch), words)
-            rows = np.hstack([measures, has]).astype(np.float32)
+            rows = np.hstack([measures, has])
             yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array([row.tobytes() for row in rows], pa.binary())], names=["good", "row"])
 
     fitted = sample.orderBy("doc_id").select("good", "text").mapInArrow(describe, "good int, row binary").collect()
     rows = np.frombuffer(b"".join(bytes(row.row) for row in fitted), np.float32).reshape(len(fitted), -1)
-    measures, has = rows[:, : rows.shape[1] - len(words)].astype(np.float64), rows[:, rows.shape[1] - len(words) :]
-    steps = np.quantile(measures, STEPS, axis=0).T
+    measures, has = rows[:, : rows.shape[1] - len(words)], rows[:, rows.shape[1] - len(words) :]
+    steps = np.quantile(measures, STEPS, axis=0, method="lower").T
     weights = _fit_logistic(_design(measures, has, steps), np.array([row.good for row in fitted], np.float64))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

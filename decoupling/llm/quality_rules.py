@@ -1,9 +1,9 @@
 """Quality filtering by rules that vote, weighed by how far they can be trusted.
 
-Each rule votes to keep a document, to reject it, or abstains. No rule is right
-always, and no labels are needed: expectation-maximisation finds how often each
-rule votes each way on good and on bad documents, from how the rules agree over
-the whole corpus. A document is then judged by its posterior probability.
+Each rule votes to reject a document or abstains. No rule is right always, and no
+labels are needed: expectation-maximisation finds how often each rule rejects good
+and bad documents, from how the rules agree over the whole corpus. A document is
+then judged by its posterior probability.
 """
 
 from __future__ import annotations
@@ -29,19 +29,19 @@ CAPITALS = bytes(range(65, 91))
 REPEAT_WINDOW = 8
 
 # Share of a rule's votes that are taken to be right before the corpus is seen.
-BELIEVED = 0.9
+BELIEVED = 0.95
 
-# Rules by name: what is divided by what, and the values from which the rule votes to reject and up to
-# which it votes to keep. Otherwise it abstains. Most rules know one fault and can't vouch for a text.
+# Rules by name: what is divided by what, and the value from which the rule votes to reject. Below it, it
+# abstains: each rule knows one fault and can't vouch for a text.
 RULES = {
-    "symbols": ("n_symbols", "n_words", 0.2, None),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.5, None),
-    "repeated_runs": ("n_repeat_words", "n_words", 0.3, None),
-    "marks": ("n_marks", "n_words", 0.3, None),
-    "capitals": ("n_capitals", "word_chars", 0.5, None),
-    "long_words": ("word_chars", "n_words", 20, None),
-    "varied_words": ("n_words - n_distinct", "n_words", 0.8, 0.5),
-    "few_words": ("-n_words", "1", -3, None),
+    "symbols": ("n_symbols", "n_words", 0.2),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.5),
+    "repeated_runs": ("n_repeat_words", "n_words", 0.3),
+    "marks": ("n_marks", "n_words", 0.3),
+    "capitals": ("n_capitals", "word_chars", 0.5),
+    "long_words": ("word_chars", "n_words", 20),
+    "few_distinct_words": ("n_words - n_distinct", "n_words", 0.8),
+    "few_words": ("-n_words", "1", -3),
 }
 
 
@@ -93,36 +93,32 @@ def document_signals(docs: DataFrame) -> DataFrame:
 
 
 def _vote(rule: str) -> Column:
-    """1 to keep, -1 to reject, 0 to abstain, also where the measure is undefined."""
-    measure, by, reject, keep = RULES[rule]
-    value = F.expr(f"try_divide({measure}, {by})")
-    vote = F.when(value >= reject, -1)
-    return (vote if keep is None else vote.when(value <= keep, 1)).otherwise(0)
+    """1 to reject, 0 to abstain, also where the measure is undefined."""
+    measure, by, reject = RULES[rule]
+    return F.coalesce((F.expr(f"try_divide({measure}, {by})") >= reject).cast("int"), F.lit(0))
 
 
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[float, np.ndarray]:
-    """Log-odds of a good document before any vote, and what each vote (-1, 0, 1) of each rule adds.
+    """Log-odds of a good document before any vote, and what each rule's rejection adds (never above 0).
 
-    `patterns` has one row per distinct combination of votes, `counts` its documents.
-    The first belief is that a single vote to reject makes a document doubtful. Rules
-    know different faults and rarely agree on one, so each starts with a record of as
-    many votes as it casts, of which BELIEVED are right. To abstain says nothing, and
-    no rule is taken to mean the opposite of its vote.
+    `patterns` has one row of votes per distinct combination, `counts` its documents.
+    Documents that no rule rejects are the known good ones, up to the share BELIEVED;
+    the others start as doubtful and are judged anew in each round. Rules know different
+    faults and rarely agree on one, so each starts with a record of as many rejections
+    as it makes, of which the share BELIEVED was right.
     """
-    good = np.where((patterns < 0).any(axis=1), 0.2, 0.95)
-    odds, weights = 0.0, np.zeros((patterns.shape[1], 3))
+    doubted = patterns.any(axis=1)
+    good = np.where(doubted, 0.2, BELIEVED)
+    cast = patterns * counts[:, None]
+    odds, weights = 0.0, np.zeros(patterns.shape[1])
     for _ in range(rounds):
         share = np.array([(counts * good).sum(), (counts * (1 - good)).sum()]) + 1
         odds = log(share[0] / share[1])
-        for vote in (-1, 1):
-            cast = (patterns == vote) * counts[:, None]
-            right = BELIEVED if vote > 0 else 1 - BELIEVED
-            on_good = (cast * (good[:, None] + right)).sum(axis=0) + 1
-            on_bad = (cast * (2 - right - good[:, None])).sum(axis=0) + 1
-            told = np.log(on_good / (share[0] + 2)) - np.log(on_bad / (share[1] + 2))
-            weights[:, vote + 1] = vote * np.maximum(vote * told, 0)
-        total = odds + np.take_along_axis(weights, patterns.T + 1, axis=1).sum(axis=0)
-        good = 1 / (1 + np.exp(-np.clip(total, -50, 50)))
+        on_good = (cast * (good[:, None] + 1 - BELIEVED)).sum(axis=0) + 1
+        on_bad = (cast * (1 - good[:, None] + BELIEVED)).sum(axis=0) + 1
+        weights = np.minimum(np.log(on_good / share[0]) - np.log(on_bad / share[1]), 0)
+        total = odds + patterns @ weights
+        good = np.where(doubted, 1 / (1 + np.exp(-np.clip(total, -50, 50))), BELIEVED)
     return odds, weights
 
 
@@ -135,13 +131,13 @@ def judged_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """
     voted = written(document_signals(docs), "signals").withColumns({f"vote_{rule}": _vote(rule) for rule in RULES})
     names = [f"vote_{rule}" for rule in RULES]
-    # At most three to the power of the number of rules rows.
+    # At most two to the power of the number of rules rows.
     table = voted.groupBy(*names).count().orderBy(*names).collect()
     if not table:
         return voted.withColumns({"quality": F.lit(0.0), "kept": F.lit(False)})
     patterns = np.array([row[:-1] for row in table], np.int64)
     odds, weights = fit_votes(patterns, np.array([row[-1] for row in table], np.float64))
-    added = [F.element_at(F.array(*map(F.lit, own)), F.col(name) + 2) for name, own in zip(names, weights.tolist())]
+    added = [F.col(name) * weight for name, weight in zip(names, weights.tolist())]
     total = reduce(lambda a, b: a + b, added, F.lit(odds))
     quality = 1 / (1 + F.exp(-total))
     return voted.withColumn("quality", quality).withColumn("kept", F.col("quality") >= least)

@@ -85,13 +85,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents with the passages' characters taken out of their texts; all rows and columns stay."""
     spans = F.array_sort(F.collect_list(F.struct("start", "end")))
-    cuts = passages.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(spans.alias("_cuts"))
-    joined = docs.join(cuts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left")
+    cuts = passages.groupBy("doc_id", "text_key").agg(spans.alias("cuts"))
+    # The documents' own columns stay packed, so that none can clash with the cuts'.
+    rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text")
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key"))
     # What stands before each cut, from the end of the one before, and what follows the last.
-    before = F.transform(
-        "_cuts",
-        lambda cut, k: F.substring("text", F.when(k > 0, F.col("_cuts")[k - 1]["end"]).otherwise(0) + 1, cut["start"] - F.when(k > 0, F.col("_cuts")[k - 1]["end"]).otherwise(0)),
-    )
-    after = F.substring("text", F.element_at("_cuts", -1)["end"] + 1, F.length("text"))
-    kept = F.concat(F.array_join(before, ""), after)
-    return joined.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    from_end = lambda k: F.when(k > 0, F.col("cuts")[k - 1]["end"]).otherwise(0)
+    before = F.transform("cuts", lambda cut, k: F.substring(text, from_end(k) + 1, cut["start"] - from_end(k)))
+    after = F.substring(text, F.element_at("cuts", -1)["end"] + 1, F.length(text))
+    kept = F.when(F.col("cuts").isNull(), text).otherwise(F.concat(F.array_join(before, ""), after))
+    joined = rows.join(cuts, same, "left")
+    return joined.select(*(kept.alias("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
