@@ -88,15 +88,13 @@ def rolling_correlation(
 
 
 def rolling_zscore(
-    df: DataFrame, column: str, window: int = ZSCORE_WINDOW, out: str | None = None, key: str = "symbol", order: str = "date"
+    df: DataFrame, column: str, out: str, window: int = ZSCORE_WINDOW, key: str = "symbol", order: str = "date"
 ) -> DataFrame:
     """(x - mean) / sample deviation over the row and its window - 1 predecessors.
 
     NULL values take frame slots but are skipped; NULL when x is NULL, with
     fewer than two values, or with zero deviation.
     """
-    if out is None:
-        out = {"rolling_corr": "corr_zscore", "volatility": "vol_zscore"}.get(column, column.removeprefix("rolling_") + "_zscore")
     w = trailing(window, key, order)
     mean = F.avg(column).over(w)
     sd = F.stddev_samp(column).over(w)
@@ -162,6 +160,6 @@ def feature_frame(
     df = df.join(days, "date", "left")
     df = rolling_volatility(df)
     df = rolling_correlation(df, benchmark=bench)
-    df = rolling_zscore(df, "rolling_corr")
-    df = rolling_zscore(df, "volatility")
+    df = rolling_zscore(df, "rolling_corr", "corr_zscore")
+    df = rolling_zscore(df, "volatility", "vol_zscore")
     return df

@@ -72,8 +72,9 @@ def bundle_from_rows(rows) -> Bundle:
     arrays = {}
     for r in rows:
         name = r["tensor"]
-        if name in TENSOR_FIELDS:
-            arrays[TENSOR_FIELDS[name]] = np.array(r["vals"], dtype=float).reshape([int(d) for d in r["shape"]])
+        if name not in TENSOR_FIELDS:
+            raise ValueError(f"the scorer has no tensor {name!r}")
+        arrays[TENSOR_FIELDS[name]] = np.array(r["vals"], dtype=float).reshape([int(d) for d in r["shape"]])
     return Bundle(**arrays)
 
 

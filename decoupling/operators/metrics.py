@@ -125,12 +125,12 @@ def average_precision(table: DataFrame) -> DataFrame:
 
 
 def pr_curve(table: DataFrame) -> DataFrame:
-    """(threshold, precision, recall) per distinct score, plus (NULL, 1, 0)."""
+    """(threshold, precision, recall) per distinct score, plus (NULL, 1, 0); recall is NULL without positives."""
     spark = table.sparkSession
     points = table.select(
         F.col("score").alias("threshold"),
         _precision(F.col("tp"), F.col("fp")).alias("precision"),
-        (F.col("tp").cast("double") / F.col("P")).alias("recall"),
+        F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("recall"),
     )
     end = spark.range(1).select(F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
     return points.unionByName(end)
@@ -141,7 +141,7 @@ def roc_curve(table: DataFrame, drop_intermediate: bool = True) -> DataFrame:
 
     An inner point whose false and true positive counts both have zero second
     difference (it lies on the segment between its neighbours) is dropped; the
-    highest and lowest scores are always kept.
+    highest and lowest scores are always kept. The rate of an absent class is NULL.
     """
     spark = table.sparkSession
     last = F.col("next_pos").isNull()
@@ -155,8 +155,8 @@ def roc_curve(table: DataFrame, drop_intermediate: bool = True) -> DataFrame:
     points = kept.select(
         rank.cast("bigint").alias("step"),
         F.col("score").alias("threshold"),
-        (F.col("fp").cast("double") / F.col("N")).alias("fpr"),
-        (F.col("tp").cast("double") / F.col("P")).alias("tpr"),
+        F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
+        F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"),
     )
     start = spark.range(1).select(F.lit(0).cast("bigint").alias("step"), F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return start.unionByName(points)
@@ -166,11 +166,11 @@ METRICS = ("f1", "precision", "recall")
 
 
 def best_threshold(table: DataFrame, metric: str = "f1") -> DataFrame:
-    """The threshold maximising F1 (2PR/(P+R+1e-10)), precision or recall; ties to the lowest threshold."""
+    """The threshold maximising F1 (2PR/(P+R+1e-10)), precision or recall; ties to the lowest threshold. Recall is 0 without positives."""
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}, got {metric!r}")
     prec = _precision(F.col("tp"), F.col("fp"))
-    rec = F.col("tp").cast("double") / F.col("P")
+    rec = _safe(F.col("tp"), F.col("P"))
     value = {"precision": prec, "recall": rec, "f1": 2 * prec * rec / (prec + rec + F.lit(1e-10))}[metric]
     scored = table.select(F.lit(metric).alias("metric"), F.col("score").alias("threshold"), value.alias("value"))
     return scored.orderBy(F.desc("value"), F.asc("threshold")).limit(1)

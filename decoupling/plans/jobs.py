@@ -43,11 +43,21 @@ PANEL_LABELS = T.StructType(
 )
 
 
+def _state(spark: SparkSession, source: str) -> tuple:
+    """Number, size and newest time of the landed files that the jobs read; their contents aren't read."""
+    found = []
+    for table in ("quotes", "vol_index", "model_bundle"):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{source.rstrip('/')}/{table}.parquet")
+        found += files.agg(F.count("path"), F.sum("length"), F.max("modificationTime")).first()
+    return tuple(found)
+
+
 def _once(spark: SparkSession, source: str, job: str, build):
-    key = (spark.sparkContext.applicationId, source.rstrip("/"), job)
-    if key not in _LANDED:
-        _LANDED[key] = build()
-    return _LANDED[key]
+    """The job's folder; the job runs first if it hasn't in this session or if files have landed since."""
+    key, state = (spark.sparkContext.applicationId, source.rstrip("/"), job), _state(spark, source)
+    if key not in _LANDED or _LANDED[key][0] != state:
+        _LANDED[key] = state, build()
+    return _LANDED[key][1]
 
 
 def _tables(spark: SparkSession, source: str, job: str) -> str:
@@ -60,6 +70,7 @@ def feature_job(spark: SparkSession, source: str) -> DataFrame:
     Returns the features table: one row per non-benchmark (date, symbol) with
     every feature except vix_delta present.
     """
+    state = _state(spark, source)
     folder = _tables(spark, source, "feature_job")
     prices, report = land_prices(read_table(spark, source, "quotes"), folder)
     index, _ = land_index(read_table(spark, source, "vol_index"), folder)
@@ -78,7 +89,7 @@ def feature_job(spark: SparkSession, source: str) -> DataFrame:
     replace_table(staged.select("date", "symbol", "rolling_corr", F.col("label").cast("int")), f"{folder}/panel_labels", PANEL_LABELS)
     n_kept = features.count()
     log.info("feature rows kept %d, dropped as incomplete %d", n_kept, counts["panel_rows"] - n_kept)
-    _LANDED[(spark.sparkContext.applicationId, source.rstrip("/"), "feature_job")] = folder
+    _LANDED[(spark.sparkContext.applicationId, source.rstrip("/"), "feature_job")] = state, folder
     return features
 
 
@@ -114,9 +125,9 @@ def prediction_job(spark: SparkSession, source: str) -> DataFrame:
     """Score every feature row with the stored bundle, smooth per series and write predictions."""
     features = landed(spark, source, "features")
     preds = predict(features, stored_bundle(spark, source))
-    folder = _tables(spark, source, "prediction_job")
+    folder, state = _tables(spark, source, "prediction_job"), _state(spark, source)
     out = replace_table(preds, f"{folder}/predictions", PREDICTIONS)
-    _LANDED[(spark.sparkContext.applicationId, source.rstrip("/"), "prediction_job")] = folder
+    _LANDED[(spark.sparkContext.applicationId, source.rstrip("/"), "prediction_job")] = state, folder
     return out
 
 
@@ -194,7 +205,7 @@ def evaluation_job(spark: SparkSession, source: str) -> DataFrame:
     reports = None
     for name, score, cutoff in MODELS:
         rep = metrics.classification_report(joined.select(F.col(score).alias("score"), "label"), cutoff=cutoff)
-        rep = rep.select(F.concat_ws("\t", F.lit(name), "row_name", *[F.format_number(c, 4) for c in ("precision", "recall", "f1")], "support").alias("value"))
+        rep = rep.select(F.concat_ws("\t", F.lit(name), "row_name", *[F.coalesce(F.format_number(c, 4), F.lit("")) for c in ("precision", "recall", "f1")], "support").alias("value"))
         reports = rep if reports is None else reports.unionByName(rep)
     reports.coalesce(1).write.mode("overwrite").text(f"{folder}/classification_report")
     rows.count()
@@ -268,11 +279,11 @@ def latest_anomalies(spark: SparkSession, source: str, n: int = 20) -> DataFrame
 
 
 def correlation_timeline(spark: SparkSession, source: str) -> DataFrame:
-    """Every series' correlation and one copy of the index, as (series, date, value)."""
+    """Every series' correlation and one copy of the index, as (series, date, value) in date order."""
     feats = landed(spark, source, "features")
     corr = feats.select(F.col("symbol").alias("series"), "date", F.col("rolling_corr").alias("value"))
     vix = feats.groupBy("date").agg(F.first("vix").alias("value")).select(F.lit("vix").alias("series"), "date", "value")
-    return corr.unionByName(vix)
+    return corr.unionByName(vix).orderBy("date", "series")
 
 
 def quantile_labels(spark: SparkSession, source: str) -> DataFrame:

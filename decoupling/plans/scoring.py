@@ -119,8 +119,8 @@ def tune_run_rule(filtered: DataFrame, labels: DataFrame, taus=TAU_GRID, ks=K_GR
     by series once; each grid tau is then one copy of the rows made inside
     its partition, so the copies are never shuffled. Runs are numbered per
     series and tau; every k is one conditional count of the same rows. Ties
-    go to the lowest tau, then the lowest k; if every F1 is 0 the defaults
-    (0.7, 3, 0) are returned.
+    go to the lowest tau, then the lowest k; if every F1 is 0 or no row is
+    labelled, the defaults (0.7, 3, 0) are returned.
     """
     tagged = labels.select("date", "symbol", "label", F.lit(True).alias("_labelled"))
     rows = filtered.select("date", "symbol", "post_anomalous").join(tagged, ["date", "symbol"], "left")
@@ -142,14 +142,9 @@ def tune_run_rule(filtered: DataFrame, labels: DataFrame, taus=TAU_GRID, ks=K_GR
     rec = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("pos").cast("double")), F.lit(0.0))
     cells = cells.select("tau", "k", prec.alias("p"), rec.alias("r"))
     cells = cells.select("tau", "k", F.coalesce(F.try_divide(2 * F.col("p") * F.col("r"), F.col("p") + F.col("r")), F.lit(0.0)).alias("f1"))
-    best = cells.orderBy(F.desc("f1"), F.asc("tau"), F.asc("k")).limit(1)
-    found = F.col("f1") > 0
-    return best.select(
-        F.when(found, F.col("tau")).otherwise(F.lit(markov.TAU)).alias("tau"),
-        F.when(found, F.col("k")).otherwise(F.lit(markov.K)).cast("int").alias("k"),
-        F.lit(0).alias("d"),
-        F.when(found, F.col("f1")).otherwise(F.lit(0.0)).alias("f1"),
-    )
+    default = filtered.sparkSession.range(1).select(F.lit(markov.TAU).alias("tau"), F.lit(markov.K).alias("k"), F.lit(0.0).alias("f1"))
+    best = cells.where("f1 > 0").unionByName(default).orderBy(F.desc("f1"), F.asc("tau"), F.asc("k")).limit(1)
+    return best.select("tau", F.col("k").cast("int"), F.lit(0).alias("d"), "f1")
 
 
 def tune_decision_rule(spark: SparkSession, source: str) -> DataFrame:

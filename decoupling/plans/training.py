@@ -165,10 +165,10 @@ def lstm_fit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def training_job(spark: SparkSession, source: str) -> DataFrame:
-    """Fit scaler, network and a transition matrix (on validation labels) and save the bundle table."""
+    """Fit scaler, network and a transition matrix (on the training labels) and save the bundle table."""
     bundle, _ = fit(spark, source)
-    valid = _split_rows(spark, source).where(F.col("split") == "validation")
-    trans = markov.fit_transitions(valid.select("date", "symbol", F.col("label").alias("state")))
+    train = _split_rows(spark, source).where(F.col("split") == "train")
+    trans = markov.fit_transitions(train.select("date", "symbol", F.col("label").alias("state")))
     bundle.transition = markov.matrix_rows(trans)
     table = spark.createDataFrame(lstm.bundle_rows(bundle), MODEL_BUNDLE)
     return replace_table(table, f"{job_folder(spark, source, 'training_job')}/bundle", MODEL_BUNDLE)

@@ -88,14 +88,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark a small side for broadcast after checking its row count.
 
-    The side is cached first, so the count and the join read it once. Beyond
-    the limit the side is returned unmarked and the join shuffles both sides.
+    The side is counted but not cached: a cached plan would also answer for the
+    same query in a later run, when its files may hold more. Beyond the limit the
+    side is returned unmarked and the join shuffles both sides.
     """
     spark = df.sparkSession
     limit = broadcast_limit(spark) if max_rows is None else max_rows
-    cached = df.persist()
-    n = cached.count()
+    n = df.count()
     if n <= limit:
-        return F.broadcast(cached)
+        return F.broadcast(df)
     log.warning("side of %d rows exceeds the broadcast limit %d; joining with a shuffle", n, limit)
-    return cached
+    return df

@@ -36,7 +36,7 @@ def test_undefined_returns_are_null(spark):
 def test_constant_series_gives_zero_volatility_and_null_correlation(spark):
     rows = [(d, s, 0.01, 0.01 if s == "A" else float(i % 3)) for i, d in enumerate(days(80)) for s in ["A", "B"]]
     df = spark.createDataFrame(rows, "date date, symbol string, returns double, bench_ret double")
-    out = features.rolling_zscore(features.rolling_correlation(features.rolling_volatility(df), benchmark="MKT"), "rolling_corr")
+    out = features.rolling_zscore(features.rolling_correlation(features.rolling_volatility(df), benchmark="MKT"), "rolling_corr", "corr_zscore")
     got = out.where(F.col("date") == days(80)[-1]).orderBy("symbol").collect()
     assert got[0]["volatility"] == 0.0
     assert got[0]["rolling_corr"] is None and got[1]["rolling_corr"] is None
