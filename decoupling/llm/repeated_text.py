@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decoupling.llm.batches import text_slices, texts_of
+from decoupling.llm.scratch import written
 
 # Fewest words of neighbouring repeated units that are taken out.
 MIN_WORDS = 20
@@ -69,6 +70,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     units = corpus_units(docs)
     place = F.struct("doc_id", "text_key", "unit")
     first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    # Read back, the first occurrences leave Spark free to split a digest that is everywhere over many tasks.
+    first = written(first, "first-occurrences")
     repeats = units.join(first, "digest").where(place != F.col("first"))
     # Neighbouring units are as far apart as their ranks.
     document = Window.partitionBy("doc_id", "text_key").orderBy("unit")
