@@ -2,8 +2,8 @@
 
 Each rule votes to reject a document or abstains. No rule is right always, and no
 labels are needed: expectation-maximisation finds how often each rule rejects good
-and bad documents, from how the rules agree over the whole corpus. A document is
-then judged by its posterior probability.
+and bad documents, from how the rules agree over the whole corpus. A document that
+rules reject is then judged by its posterior probability; all others are kept.
 """
 
 from __future__ import annotations
@@ -125,9 +125,11 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tu
 def judged_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """Every document with its signals, its votes, `quality` (probability of being good) and `kept`.
 
-    `docs` needs doc_id and text; other columns are ignored. A document is kept if its
-    quality is at least `least`. A text without words, null included, is measured as
-    all zeros; rules that divide by them abstain. Repeated rows are judged alike.
+    `docs` needs doc_id and text; other columns are ignored. A document that no rule
+    rejects is kept, however much of the corpus is bad, and has the quality BELIEVED;
+    any other is kept if its quality is at least `least`. A text without words, null
+    included, is measured as all zeros; rules that divide by them abstain. Repeated
+    rows are judged alike.
     """
     voted = written(document_signals(docs), "signals").withColumns({f"vote_{rule}": _vote(rule) for rule in RULES})
     names = [f"vote_{rule}" for rule in RULES]
@@ -139,5 +141,6 @@ def judged_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
     odds, weights = fit_votes(patterns, np.array([row[-1] for row in table], np.float64))
     added = [F.col(name) * weight for name, weight in zip(names, weights.tolist())]
     total = reduce(lambda a, b: a + b, added, F.lit(odds))
-    quality = 1 / (1 + F.exp(-total))
-    return voted.withColumn("quality", quality).withColumn("kept", F.col("quality") >= least)
+    doubted = F.greatest(*names) > 0
+    quality = F.when(doubted, 1 / (1 + F.exp(-total))).otherwise(BELIEVED)
+    return voted.withColumn("quality", quality).withColumn("kept", ~doubted | (F.col("quality") >= least))

@@ -96,6 +96,14 @@ def test_rules_learn_whom_to_trust(frame, odd_rows):
     assert quality_rules.judged_documents(frame([])).count() == 0
 
 
+def test_clean_documents_stay_where_most_are_junk(frame):
+    good = [(k, prose(k, 60 + k)) for k in range(40)]
+    junk = [(k, "$$$ ### " * k) for k in range(100, 130)] + [(k, None) for k in range(130, 160)]
+    found = _by_id(quality_rules.judged_documents(frame([*good, *junk])))
+    assert {i for i, row in found.items() if row.kept} == {i for i, _ in good}
+    assert min(found[i].quality for i, _ in good) > max(found[i].quality for i, _ in junk)
+
+
 def test_repeated_runs_are_counted_exactly():
     words = prose(5, 40).encode().split()
     for doubled in ([], words[3:10], words[3:11], words[3:15]):
