@@ -1,9 +1,11 @@
-"""License notices in documents: stated phrases, and lines that contain most of a known notice.
-
-Lines and notices are sets of words. A notice's words are ordered by how rare they
-are in the corpus; a line that holds enough of them must hold one of the few rarest,
-so only these are joined. Sizes and positions then bound how many words can still
-match, and the remaining pairs are counted exactly. All of it is Spark expressions.
+"""License notices in documents: stated phrases, and blocks of text that contain most of a known notice.
+
+A block is a line, or a stretch of words across line ends that is about as long as the
+notice, so that wrapped notices are found too. Blocks and notices are sets of words. A
+notice's words are ordered by how rare they are in the corpus; a block that holds enough
+of them must hold one of the few rarest, so only these are joined. Sizes and positions
+then bound how many words can still match, and the remaining pairs are counted exactly.
+All of it is Spark expressions.
 """
 
 from __future__ import annotations
@@ -50,8 +52,8 @@ def _n_words(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """The distinct words of a text, A-Z as a-z."""
-    return F.array_distinct(F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), _GAP), ""))
+    """The words of a text in their order, A-Z as a-z."""
+    return F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), _GAP), "")
 
 
 def phrase_places(docs: DataFrame) -> DataFrame:
@@ -82,38 +84,60 @@ def word_ranks(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
 
 
 def contained_notices(docs: DataFrame, notices: dict[str, str], contained: float = CONTAINED) -> DataFrame:
-    """(doc_id, line, label, score): every line that holds at least the share `contained` of a notice's words."""
-    sets = {label: set(re.findall("[a-z0-9]+", notice.lower())) for label, notice in notices.items()}
-    ranks = word_ranks(docs, sorted(set().union(*sets.values())))
+    """(doc_id, line, label, score): every line where a block begins that holds at least the share `contained` of a notice's words.
+
+    Across line ends, a block has as many words as the notice would fill to that share.
+    """
+    listed = {label: re.findall("[a-z0-9]+", notice.lower()) for label, notice in notices.items()}
+    ranks = word_ranks(docs, sorted(set().union(*listed.values())))
+    spans = {label: math.ceil(len(words) / contained - 1e-9) for label, words in listed.items()}
     rows, rare = [], set()
-    for label, words in sets.items():
-        ordered = sorted(words, key=ranks.get)
-        needed = math.ceil(contained * len(words) - 1e-9)
-        for place, word in enumerate(ordered[: len(words) - needed + 1]):
+    for label, words in listed.items():
+        ordered = sorted(set(words), key=ranks.get)
+        needed = math.ceil(contained * len(ordered) - 1e-9)
+        for place, word in enumerate(ordered[: len(ordered) - needed + 1]):
             rare.add(word)
-            rows.append((ranks[word], place, label, [ranks[w] for w in ordered], needed))
-    index = docs.sparkSession.createDataFrame(rows, "rank int, place int, label string, notice array<int>, needed int")
-
-    # A line without any of the rarest words meets nothing in the join.
-    has_rare = _any_of(sorted(rare))
-    lines = docs.where(F.col("text").rlike(has_rare)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+            rows.append((ranks[word], place, label, [ranks[w] for w in ordered], needed, spans[label]))
+    index = docs.sparkSession.createDataFrame(rows, "rank int, place int, label string, notice array<int>, needed int, span int")
+
+    # Each line with the words after it that a block can reach. Without any of the rarest words it meets nothing in the join.
+    reach, has_rare = max(spans.values()) - 1, _any_of(sorted(rare))
+    line_on = rf"(?<![^\n])(?=([^\n]*+(?:[{_OTHER}]*+{_WORD}++){{0,{reach}}}))"
+    lines = docs.where(F.col("text").rlike(has_rare)).select(
+        "doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(line_on), F.lit(1))).alias("line", "content")
+    )
     known = F.create_map(*(F.lit(part) for word, rank in ranks.items() for part in (word, rank)))
-    own = F.array_sort(F.filter(F.transform(_words(F.col("content")), lambda word: F.try_element_at(known, word)), lambda rank: rank.isNotNull()))
-    lines = lines.where(F.col("content").rlike(has_rare)).select("doc_id", "line", own.alias("own"))
+    lines = lines.where(F.col("content").rlike(has_rare)).select(
+        "doc_id",
+        "line",
+        F.transform(_words(F.col("content")), lambda word: F.try_element_at(known, word)).alias("all"),
+        _n_words(F.substring_index("content", "\n", 1)).alias("n_line"),
+    )
+    lines = lines.select(
+        "doc_id",
+        "line",
+        F.array_sort(F.array_distinct(F.array_compact("all"))).alias("own"),
+        F.array_distinct(F.array_compact(F.slice("all", 1, F.col("n_line")))).alias("in_line"),
+        # The words around the line's end, and how many of them stand before it.
+        F.slice("all", F.greatest(F.col("n_line") - reach, F.lit(0)) + 1, 2 * reach).alias("around"),
+        F.least("n_line", F.lit(reach)).alias("n_before"),
+    )
     joined = lines.select("*", F.posexplode("own").alias("at", "rank")).join(F.broadcast(index), "rank")
     # From the first shared word on, neither side may have too few words left.
     possible = joined.where((F.size("own") - F.col("at") >= F.col("needed")) & (F.size("notice") - F.col("place") >= F.col("needed")))
-    shared = F.size(F.array_intersect("own", "notice"))
-    matched = possible.where(shared >= F.col("needed")).select("doc_id", "line", "label", (shared / F.size("notice")).alias("score"))
-    return matched.distinct()
+    shared = lambda words: F.size(F.array_intersect(words, F.col("notice")))
+    starts = F.sequence(F.lit(1), F.greatest("n_before", F.lit(1)))
+    wrapped = F.array_max(F.transform(starts, lambda start: shared(F.slice("around", start, F.col("span")))))
+    counted = possible.withColumn("shared", F.greatest(shared(F.col("in_line")), wrapped))
+    return counted.where("shared >= needed").select("doc_id", "line", "label", (F.col("shared") / F.size("notice")).alias("score")).distinct()
 
 
 def license_labels(docs: DataFrame, notices: dict[str, str] | None = None, contained: float = CONTAINED) -> DataFrame:
-    """Every document with its license phrases and the notices found in its lines.
+    """Every document with its license phrases and the notices found in it, wrapped ones included.
 
     `docs` needs doc_id and text; other columns are ignored. Besides the columns of
     `phrase_places`: labels, those of phrases and notices, and score, the largest share
-    of a notice that a line holds, 0 if none holds enough. A null text is empty. Rows
+    of a notice that a block holds, 0 if none holds enough. A null text is empty. Rows
     that share a doc_id each have their own phrases but all notices of that id.
     """
     found = contained_notices(docs, notices or NOTICES, contained)

@@ -144,6 +144,20 @@ def test_license_phrases_and_notices(frame, odd_rows):
     assert license_scan.license_labels(frame([])).count() == 0
 
 
+def test_wrapped_notices_are_found(frame):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    rows = [
+        (1, f"Copyright. All rights reserved.\n\n{bsd}\nthe following conditions are met:"),
+        (2, "This work is licensed under the GNU General Public\nLicense, version 3"),
+        (3, "\n".join(f" * {word}" for word in license_scan.NOTICES["mit-permission"].split())),
+        (4, f"{prose(80, 300)} {bsd}\n{prose(81, 300)}"),
+        (5, bsd.replace("\n", f"\n{prose(82, 20)}\n")),
+    ]
+    found = _by_id(license_scan.license_labels(frame(rows)))
+    assert [found[i].labels for i in range(1, 6)] == [["bsd-conditions"], ["gpl", "gpl-3.0"], ["mit-permission"], ["bsd-conditions"], []]
+    assert [found[i].score for i in range(1, 6)] == [1, 1, 1, 1, 0]
+
+
 def test_urls_by_rule_and_by_spelling(spark):
     rules = {"good.org/": "allow", "bad.org/": "block", "shop.bad.org/": "allow", "bad.org/ok/": "allow"}
     urls = ["http://a.BAD.org/x", "http://shop.bad.org/x", "https://bad.org/ok/1?a=/", "http://notbad.org/", "http://bad.org", None, "no scheme", "x://Good.org/?q"]
