@@ -3,7 +3,9 @@
 Texts are cut into units at line feeds and sentence ends. Units that read the same
 once normalised share a digest; of each digest the occurrence that ranks first stays,
 and all others are repeats. Short units repeat by chance or by custom, so only runs
-of neighbouring repeats with enough words count as a repeated passage.
+of neighbouring repeats with enough words count as a repeated passage. A passage may
+begin and end inside a unit: runs are extended word by word as far as the units next to
+them read like those next to the first occurrence.
 """
 
 from __future__ import annotations
@@ -18,13 +20,15 @@ from pyspark.sql import functions as F
 from decoupling.llm.batches import text_slices, texts_of
 from decoupling.llm.scratch import written
 
-# Fewest words of neighbouring repeated units that are taken out.
+# Fewest words of a repeated passage that is taken out.
 MIN_WORDS = 20
 
 _UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|$)", re.M)
 _NOT_WORD = re.compile(r"[\W_]+")
+_WORD = re.compile(r"[^\W_]+")
 
 UNIT_SCHEMA = "doc_id long, text_key long, unit int, start int, end int, n_words int, digest binary"
+WORD_SCHEMA = "doc_id long, text_key long, unit int, words array<string>, starts array<int>, ends array<int>"
 
 
 def text_units(text: str) -> list[tuple[int, int, int, bytes]]:
@@ -58,6 +62,72 @@ def corpus_units(docs: DataFrame) -> DataFrame:
 _TYPES = {"doc_id": pa.int64(), "text_key": pa.int64()} | dict.fromkeys(("unit", "start", "end", "n_words"), pa.int32()) | {"digest": pa.binary()}
 
 
+def unit_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The words of the wanted (doc_id, text_key, unit) and where they stand in the text; units that don't exist have no row."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, limit=4 << 20):
+            rows = []
+            for doc_id, key, numbers, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key", "units")), texts_of(batch)):
+                units = text_units(text)
+                for k in numbers:
+                    if 0 <= k < len(units):
+                        found = list(_WORD.finditer(text, *units[k][:2]))
+                        rows.append((doc_id, key, k, [m[0].lower() for m in found], [m.start() for m in found], [m.end() for m in found]))
+            columns = list(zip(*rows)) or [()] * len(_WORD_TYPES)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _WORD_TYPES.values())], names=list(_WORD_TYPES))
+
+    by_text = wanted.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_set("unit").alias("units"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    joined = texts.join(by_text, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
+    found = joined.select("doc_id", "text_key", "units", "text").mapInArrow(cut, WORD_SCHEMA)
+    return found.dropDuplicates(["doc_id", "text_key", "unit"])
+
+
+_WORD_TYPES = {"doc_id": pa.int64(), "text_key": pa.int64(), "unit": pa.int32(), "words": pa.list_(pa.string())} | dict.fromkeys(("starts", "ends"), pa.list_(pa.int32()))
+
+
+def _extended(docs: DataFrame, runs: DataFrame, first: DataFrame) -> DataFrame:
+    """The runs with the words before and after them that also stand beside the first occurrence.
+
+    n_alike counts all of these words. A neighbour that is itself a first occurrence stays
+    whole, since its repeats go: its words count there, but not in n_words, start and end.
+    """
+    beside = lambda edge, step: F.struct(
+        F.lit(step).alias("step"),
+        F.struct("doc_id", "text_key", (F.col(f"{edge}.unit") + step).alias("unit")).alias("own"),
+        F.struct(f"{edge}.first.doc_id", f"{edge}.first.text_key", (F.col(f"{edge}.first.unit") + step).alias("unit")).alias("other"),
+    )
+    sides = runs.withColumn("side", F.explode(F.array(beside("head", -1), beside("tail", 1))))
+    wanted = sides.select(F.explode(F.array("side.own", "side.other")).alias("place")).select("place.*")
+    words = written(unit_words(docs, wanted), "neighbouring-words")
+    place, content = F.struct("doc_id", "text_key", "unit").alias("_place"), F.struct("words", "starts", "ends")
+    for name, facts in (
+        ("own", first.select(F.col("first").alias("_place"), F.lit(True).alias("stays"))),
+        ("own", words.select(place, content.alias("own_words"))),
+        ("other", words.select(place, content.alias("other_words"))),
+    ):
+        same = [F.col(f"side.{name}.{c}").eqNullSafe(F.col(f"_place.{c}")) for c in ("doc_id", "text_key", "unit")]
+        sides = sides.join(facts, same, "left").drop("_place")
+    ahead = F.col("side.step") > 0
+    from_run = lambda column: F.when(ahead, F.col(column)).otherwise(F.reverse(column))
+    equal = F.zip_with(from_run("own_words.words"), from_run("other_words.words"), lambda a, b: a.eqNullSafe(b))
+    # Counted up to the first word that differs; a missing neighbour has none in common.
+    differs = F.array_position(equal, F.lit(False))
+    more = F.coalesce(F.when(differs > 0, differs - 1).otherwise(F.size(equal)), F.lit(0)).cast("int")
+    more = F.when(F.col("own_words").isNull() | F.col("other_words").isNull(), 0).otherwise(more)
+    sides = sides.withColumn("alike", more).withColumn("more", F.when(F.col("stays"), 0).otherwise(F.col("alike")))
+    start = F.when(~ahead & (F.col("more") > 0), F.try_element_at("own_words.starts", -F.greatest("more", F.lit(1))))
+    end = F.when(ahead & (F.col("more") > 0), F.try_element_at("own_words.ends", F.greatest("more", F.lit(1))))
+    return sides.groupBy("doc_id", "text_key", "run").agg(
+        F.min(F.coalesce(start, "start")).alias("start"),
+        F.max(F.coalesce(end, "end")).alias("end"),
+        (F.first("n_words") + F.sum("more")).alias("n_words"),
+        F.first("first_ids").alias("first_ids"),
+        (F.first("n_words") + F.sum("alike")).alias("n_alike"),
+    )
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of which an earlier occurrence exists, as spans of the original texts.
 
@@ -81,8 +151,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.max("end").alias("end"),
         F.sum("n_words").alias("n_words"),
         F.array_sort(F.collect_set("first.doc_id")).alias("first_ids"),
+        F.min(F.struct("unit", "first")).alias("head"),
+        F.max(F.struct("unit", "first")).alias("tail"),
     )
-    return passages.where(F.col("n_words") >= min_words).drop("run")
+    passages = _extended(docs, written(passages, "repeated-runs"), first)
+    return passages.where(F.col("n_alike") >= min_words).drop("run", "n_alike")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -87,6 +87,25 @@ def test_repeated_passages_go_and_the_first_stays(frame, odd_rows):
     assert repeated_text.repeated_passages(frame([])).count() == 0
 
 
+def test_repeated_passages_may_begin_and_end_inside_sentences(frame):
+    words = prose(90, 45).split()
+    shared = " ".join(words[3:33])  # two whole sentences of nine words, and six words on either side
+    rows = [(None, " ".join(words)), (1, f"Something else {shared} goes on."), (2, f"{shared} and ends"), (3, " ".join(words[9:27]))]
+    docs = frame(rows)
+    passages = repeated_text.repeated_passages(docs)
+    found = {r.doc_id: r for r in passages.collect()}
+    assert {i: dict(rows)[i][r.start : r.end].strip() for i, r in found.items()} == {1: shared, 2: shared}
+    assert {r.n_words for r in found.values()} == {30}
+    assert {r.doc_id: r.text.split() for r in repeated_text.without_passages(docs, passages).collect()}[1] == "Something else goes on.".split()
+
+
+def test_first_occurrences_stay_whole_beside_repeats(frame):
+    lines = [f"{prose(k, 8)} total" for k in (91, 92, 93)]
+    docs = frame([(1, "\n".join([*lines, *lines[1:], *lines[1:]]))])
+    cut = repeated_text.without_passages(docs, repeated_text.repeated_passages(docs)).collect()
+    assert cut[0].text.split() == " ".join(lines).split()
+
+
 def test_rules_learn_whom_to_trust(frame, odd_rows):
     good = [(k, prose(k, 60 + k)) for k in range(100, 200)]
     bad = [(k, " ".join(w + "$$$" for w in prose(k, 60).split())) for k in range(200, 215)] + [(k, "same " * k) for k in range(215, 230)]
