@@ -27,9 +27,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
+    """Keep the document with the smallest id of each group of near-copies, as one row even if its id stands in several.
+
+    Documents without an id can't be told apart by it, so of these only equal texts become one row.
+    """
     groups = near_copies.near_copy_groups(docs)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    kept = _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    without_id = F.when(F.col("row.doc_id").isNull(), F.xxhash64("row.text"))
+    rows = kept.select(F.struct("*").alias("row")).withColumns({"id": F.col("row.doc_id"), "text_key": without_id})
+    return rows.dropDuplicates(["id", "text_key"]).select("row.*")
 
 
 def first_occurrences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

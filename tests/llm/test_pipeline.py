@@ -29,6 +29,8 @@ def test_stages_catch_planted_cases_and_keep_clean_documents(spark, frame, odd_r
         after = stage(spark, docs, folder)
         assert after.schema.names == docs.schema.names and kept <= ids(after), name
         seen.append(ids(docs) - ids(after))
+        if name == "near-copies":
+            assert after.where("doc_id is not null").count() == len(ids(after) - {None})
         docs = spark.createDataFrame(after.collect(), docs.schema)
     assert {k for k, _ in junk} <= seen[0] and {k for k, _ in copies} <= seen[1] and seen[2] == set() and 400 in seen[3]
     texts = {r.doc_id: r.text for r in docs.collect()}
