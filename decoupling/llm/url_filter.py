@@ -62,7 +62,6 @@ def with_features(urls: DataFrame) -> DataFrame:
             "f_digits": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(F.length(url), F.lit(1)),
             "f_entropy": F.aggregate(share, F.lit(0.0), lambda total, p: total - p * F.log2(p)),
             "f_parameters": F.regexp_count(url, F.lit("[?&][^=&#]+=")).cast("double"),
-            "suffix": F.substring_index("host", ".", -1),
         }
     )
 
@@ -92,17 +91,18 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] | None = None, training_
     rules = rules or RULES
     urls = with_parts(pages.select("page_id", "url")).withColumn("rule", fitting_rule(rules))
     verdicts = F.create_map(*(F.lit(part) for item in rules.items() for part in item))
-    urls = urls.withColumn("ruled", F.element_at(verdicts, F.col("rule")))
+    urls = urls.withColumns({"ruled": F.element_at(verdicts, F.col("rule")), "suffix": F.substring_index("host", ".", -1)})
 
-    labelled = urls.where("rule is not null").select("url", "host", "path", (F.col("ruled") == "block").cast("double").alias("label"))
-    sample = labelled.distinct().orderBy(F.xxhash64("url"), "url").limit(training_urls)
+    labelled = urls.where("rule is not null").select("url", "host", "path", "suffix", (F.col("ruled") == "block").cast("double").alias("label")).distinct()
+    sample = labelled.orderBy(F.xxhash64("url"), "url").limit(training_urls)
     sample = with_features(sample).persist()
     if sample.select("label").distinct().count() < 2:
         sample.unpersist()
         p_block = F.lit(0.0)
         judged = urls
     else:
-        suffixes = _suffix_statistics(sample).persist()
+        # Only the trees' fit is bounded; every labelled URL counts for its suffix.
+        suffixes = _suffix_statistics(labelled).persist()
         assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
         trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7)
         model = trees.fit(assembler.transform(_with_suffixes(sample, suffixes)))

@@ -196,3 +196,12 @@ def test_urls_by_rule_and_by_spelling(spark):
     assert verdicts.count("block") == 50 and set(verdicts[:50]) == {"block"}
     only_allowed = url_filter.judged_urls(pages, {"good.org/": "allow"})
     assert only_allowed.where("verdict = 'block'").count() == 0 and url_filter.judged_urls(pages.limit(0)).count() == 0
+
+
+def test_suffixes_count_all_labelled_urls(spark, monkeypatch):
+    urls = [f"http://{host}/{k}" for host in ("bad.org", "good.net") for k in range(50)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    counted, statistics = [], url_filter._suffix_statistics
+    monkeypatch.setattr(url_filter, "_suffix_statistics", lambda labelled: counted.append(labelled.count()) or statistics(labelled))
+    url_filter.judged_urls(pages, {"bad.org/": "block", "good.net/": "allow"}, training_urls=20)
+    assert counted == [100]
