@@ -9,13 +9,16 @@ from decoupling.llm import (
     decontamination,
     id_files,
     license_scan,
+    main_text,
     near_copies,
     packing,
     quality_classifier,
     quality_rules,
     repeated_text,
+    token_alignment,
     token_counts,
     url_filter,
+    whitening,
 )
 from decoupling.llm.scratch import written
 
@@ -100,3 +103,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are good enough to train on, by their text and by their site?"""
     return quality_classifier.judged_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where does each embedding lie along the corpus' principal components, all scaled to unit variance?"""
+    return whitening.whitened_vectors(_table(spark, folder, "embeddings"))
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How do two tokenizers' tokens match in each document, and how usual are the matches in the corpus?"""
+    return token_alignment.aligned_documents(_table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What does the article of each crawled page say, without everything around it?"""
+    return main_text.extracted_pages(_table(spark, folder, "pages"))
