@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +43,13 @@ SHARD_PAIRS = 250_000
 SLICE = 1 << 16
 
 # Distinct pieces of text a task remembers before it starts afresh.
-MAX_PIECES = 400_000
+MAX_PIECES = 300_000
+
+# Bytes of text, or of one vocabulary's ids, that are worked on at a time.
+BATCH_BYTES = 1 << 20
+
+# Pieces that are encoded in one call.
+RUN = 300
 
 # Neither vocabulary has a token that goes on over a space after a non-space.
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -61,6 +69,13 @@ def _piece_tokens(pieces) -> list[bytes]:
     return [bytes([int(n[3:5], 16)]) if pieces.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
 
 
+class _Ids(NamedTuple):
+    """The ids of all known pieces, and where each piece's end, after a first 0."""
+
+    ids: array
+    ends: array
+
+
 class TwoEncoders:
     """Both vocabularies' ids of a space and a text; every distinct piece between spaces is encoded once.
 
@@ -81,41 +96,38 @@ class TwoEncoders:
 
     def _forget(self) -> None:
         self._codes: dict[str, int] = {}
-        self._exact = np.zeros(0, bool)
-        # For each vocabulary: all ids, and where each piece's begin and how many they are.
-        self._known = [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in range(2)]
+        self._exact = array("b")
+        self._known = [_Ids(array("i"), array("q", [0])) for _ in range(2)]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces; those that can follow each other without a change go in long runs."""
-        joined = [p for p in pieces if p and p[-1] != " "]
-        runs = [joined[i : i + 1000] for i in range(0, len(joined), 1000)]
-        runs += [[p] for p in pieces if not p or p[-1] == " "]
-        found = {}
+        """Encode new pieces; those that can follow each other without a change go in runs."""
+        plain = [p for p in pieces if p[-1] != " "]
+        runs = [plain[i : i + RUN] for i in range(0, len(plain), RUN)] + [[p] for p in pieces if p[-1] == " "]
         while runs:
-            run = runs.pop()
-            text = " ".join(run)
-            ids = (self._a.encode(" " + text, add_special_tokens=False).ids, self._b.encode(text))
-            spelled = (" " + text).encode()
-            exact = all(b"".join(map(tokens.__getitem__, own)) == spelled for tokens, own in zip(self.tokens, ids))
-            if not exact and len(run) > 1:
-                runs += [[p] for p in run]
-                continue
-            ends = np.cumsum([len(p.encode()) + 1 for p in run])
-            for k, (own, sizes) in enumerate(zip(ids, self.sizes)):
-                own = np.array(own if exact else [], np.int32)
-                stops = np.searchsorted(np.cumsum(sizes[own]), ends, side="right")
-                for piece, part in zip(run, np.split(own, stops[:-1])):
-                    found[k, piece] = part
-            for piece in run:
-                found[piece] = exact
-        self._exact = np.append(self._exact, [found[p] for p in pieces])
-        for k, (ids, first, count) in enumerate(self._known):
-            new = np.array([len(found[k, p]) for p in pieces], np.int64)
-            self._known[k] = (
-                np.concatenate([ids, *(found[k, p] for p in pieces)]),
-                np.append(first, len(ids) + np.cumsum(new) - new),
-                np.append(count, new),
-            )
+            again = []
+            for start in range(0, len(runs), 20):
+                some = runs[start : start + 20]
+                texts = [" ".join(run) for run in some]
+                encoded = [e.ids for e in self._a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+                for run, text, *ids in zip(some, texts, encoded, self._b.encode(texts, num_threads=1)):
+                    spelled = (" " + text).encode()
+                    exact = all(b"".join(map(tokens.__getitem__, own)) == spelled for tokens, own in zip(self.tokens, ids))
+                    if exact or len(run) == 1:
+                        self._add(run, ids if exact else [[], []], exact)
+                    else:
+                        again += [[p] for p in run]
+            runs = again
+
+    def _add(self, run: list[str], ids: list[list[int]], exact: bool) -> None:
+        """Remember the ids of pieces that were encoded together."""
+        known = len(self._codes)
+        self._codes.update(zip(run, range(known, known + len(run))))
+        self._exact.extend(repeat(exact, len(run)))
+        ends = np.cumsum([len(p.encode()) + 1 for p in run])
+        for held, own, sizes in zip(self._known, ids, self.sizes):
+            stops = np.searchsorted(np.cumsum(sizes[own]) if own else [], ends, side="right")
+            held.ends.extend((len(held.ids) + stops).tolist())
+            held.ids.extend(own)
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each vocabulary all ids in one array, and their number per text.
@@ -128,21 +140,26 @@ class TwoEncoders:
         cut = [_CUT.split(text) if text else [] for text in texts]
         pieces = [p for own in cut for p in own]
         new = [p for p in dict.fromkeys(pieces) if p not in self._codes]
-        if new:
-            self._codes.update(zip(new, range(len(self._codes), len(self._codes) + len(new))))
-            self._learn(new)
+        self._learn(new)
         codes = np.fromiter(map(self._codes.__getitem__, pieces), np.int64, len(pieces))
         text_of = np.repeat(np.arange(len(texts)), [len(own) for own in cut])
-        spelled = np.bincount(text_of, ~self._exact[codes], len(texts)) == 0
+        inexact = np.array(self._exact, np.int8)[codes] == 0
+        spelled = np.bincount(text_of, inexact, len(texts)) == 0
         codes, text_of = codes[spelled[text_of]], text_of[spelled[text_of]]
         found = []
-        for ids, first, count in self._known:
-            sizes = count[codes]
-            where = np.repeat(first[codes] - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
-            found.append((ids[where], np.bincount(text_of, sizes, len(texts)).astype(np.int64)))
+        for held in self._known:
+            ends = np.array(held.ends, np.int64)
+            sizes = ends[codes + 1] - ends[codes]
+            where = np.repeat(ends[codes] - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+            found.append((np.array(held.ids, np.int32)[where], np.bincount(text_of, sizes, len(texts)).astype(np.int64)))
         return found
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 class Alignment(NamedTuple):
     """Links of a batch of texts, text by text, and the groups' ends as places among each side's tokens."""
 
@@ -156,10 +173,11 @@ class Alignment(NamedTuple):
 def aligned(a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts: np.ndarray, sizes: tuple[np.ndarray, np.ndarray]) -> Alignment:
     """Match two token sequences over the same bytes; a pair is the A id in the upper and the B id in the lower half."""
     a_ends, b_ends = np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b])
-    common = np.intersect1d(a_ends, b_ends, assume_unique=True)
-    a_last, b_last = np.searchsorted(a_ends, common), np.searchsorted(b_ends, common)
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    shared = np.append(False, ends[1:] == ends[:-1])[: len(ends)]
+    a_last, b_last = np.searchsorted(a_ends, ends[shared]), np.searchsorted(b_ends, ends[shared])
     # Between two neighbouring token ends of either side lies exactly one link.
-    ends = np.union1d(a_ends, b_ends)
+    ends = ends[~shared]
     pairs = (a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32) | b[np.searchsorted(b_ends, ends)]
     text_of = np.repeat(np.arange(len(a_counts)), a_counts)
     n_groups = np.bincount(text_of[a_last], minlength=len(a_counts))
@@ -207,7 +225,7 @@ def encoded_twice(docs: DataFrame, models: _Models) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = models.encoders()
-        for batch in text_slices(batches, limit=4 << 20):
+        for batch in text_slices(batches, limit=BATCH_BYTES):
             sides = encoders.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(_binary(*side) for side in sides)], names=["doc_id", "a", "b"])
 
@@ -227,8 +245,8 @@ def linked_pairs(encoded: DataFrame, sizes: Broadcast) -> DataFrame:
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
-        for batch in text_slices(batches, "a"):
-            seen = np.union1d(seen, aligned(*_sides(batch), sizes.value).pairs)
+        for batch in text_slices(batches, "a", BATCH_BYTES):
+            seen = _distinct(np.append(seen, _distinct(aligned(*_sides(batch), sizes.value).pairs)))
             if len(seen) > PASS_PAIRS:
                 yield pa.RecordBatch.from_arrays([pa.array(seen)], names=["pair"])
                 seen = seen[:0]
@@ -283,11 +301,11 @@ def document_counts(encoded: DataFrame, numbering: Broadcast, sizes: Broadcast)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(numbering.value.keys)
         totals = np.zeros(-(-n // SLICE) * SLICE, np.int64)
-        for batch in text_slices(batches, "a"):
+        for batch in text_slices(batches, "a", BATCH_BYTES):
             found = aligned(*_sides(batch), sizes.value)
             number = numbering.value.numbers(found.pairs)
             text_of = np.repeat(np.arange(batch.num_rows), found.n_links)
-            once = np.unique((text_of * n + number)[number >= 0])
+            once = _distinct((text_of * n + number)[number >= 0])
             totals += np.bincount(once % max(n, 1), minlength=len(totals))
         used = [k for k in range(0, len(totals), SLICE) if totals[k : k + SLICE].any()]
         values = [totals[k : k + SLICE].tobytes() for k in used]
@@ -307,13 +325,15 @@ def _dense(slices: DataFrame, size: int) -> np.ndarray:
     return counts[:size]
 
 
-def _looked_up(encoded: DataFrame, numbering: Broadcast, counts: Broadcast, sizes: Broadcast) -> DataFrame:
-    """Add the counts of this pass's pairs to count_sum and n_best."""
+def _looked_up(encoded: DataFrame, numbering: Broadcast, counts: Broadcast, sizes: Broadcast, last: bool) -> DataFrame:
+    """Add the counts of this pass's pairs to n_best and count_sum; the last pass describes the alignment instead of returning the ids."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (pair_counts, best) = counts.value
-        for batch in text_slices(batches, "a"):
-            found = aligned(*_sides(batch), sizes.value)
+        pair_counts, best = counts.value
+        spelling = GroupSpelling(tuple(map(len, sizes.value))) if last else None
+        for batch in text_slices(batches, "a", BATCH_BYTES):
+            a, a_counts, b, b_counts = _sides(batch)
+            found = aligned(a, a_counts, b, b_counts, sizes.value)
             number = numbering.value.numbers(found.pairs)
             held, text_of = number >= 0, np.repeat(np.arange(batch.num_rows), found.n_links)
             count, text_of = pair_counts[number[held]], text_of[held]
@@ -321,26 +341,17 @@ def _looked_up(encoded: DataFrame, numbering: Broadcast, counts: Broadcast, size
             sums = np.zeros(batch.num_rows, np.int64)
             np.add.at(sums, text_of, count)
             n_best = np.bincount(text_of[is_best], minlength=batch.num_rows)
-            added = [pa.array(batch.column(c).to_numpy() + more) for c, more in (("n_best", n_best), ("count_sum", sums))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "a", "b")), *added], names=batch.schema.names)
-
-    return encoded.mapInArrow(look_up, encoded.schema)
-
-
-def _described(encoded: DataFrame, sizes: Broadcast) -> DataFrame:
-    """Token, group and link counts of each document, and its groups' digest."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = GroupSpelling(tuple(map(len, sizes.value)))
-        for batch in text_slices(batches, "a", 2 << 20):
-            a, a_counts, b, b_counts = _sides(batch)
-            found = aligned(a, a_counts, b, b_counts, sizes.value)
-            digests = spelling.digests(a, b, a_counts + b_counts, found)
-            numbers = [pa.array(x.astype(np.int64)) for x in (a_counts, b_counts, found.n_groups, found.n_links)]
-            columns = [batch.column("doc_id"), *numbers, batch.column("n_best"), batch.column("count_sum"), pa.array(digests, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=DESCRIBED.replace(" long", "").replace(" string", "").split(", "))
+            sums = [pa.array(batch.column(c).to_numpy() + more) for c, more in (("n_best", n_best), ("count_sum", sums))]
+            if last:
+                digests = pa.array(spelling.digests(a, b, a_counts + b_counts, found), pa.string())
+                numbers = [pa.array(x.astype(np.int64)) for x in (a_counts, b_counts, found.n_groups, found.n_links)]
+                columns = [batch.column("doc_id"), *numbers, *sums, digests]
+            else:
+                columns = [*(batch.column(c) for c in ("doc_id", "a", "b")), *sums]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return encoded.mapInArrow(describe, DESCRIBED)
+    names = [column.split()[0] for column in DESCRIBED.split(", ")] if last else encoded.columns
+    return encoded.mapInArrow(look_up, DESCRIBED if last else encoded.schema)
 
 
 DESCRIBED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -381,8 +392,10 @@ def aligned_documents(
     for k, ((first, stop), stored) in enumerate(zip(bounds, counted)):
         numbering = spark.sparkContext.broadcast(_loaded(hashed, first, stop, shards))
         counts = spark.sparkContext.broadcast((_dense(stored, len(numbering.value.keys)), best))
-        result = _looked_up(result, numbering, counts, sizes)
-        if k + 1 < len(bounds):
+        last = k + 1 == len(bounds)
+        result = _looked_up(result, numbering, counts, sizes, last)
+        if not last:
             result = written(result, "looked-up")
             numbering.unpersist()
-    return _described(result, sizes)
+            counts.unpersist()
+    return result
