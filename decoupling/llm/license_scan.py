@@ -1,17 +1,17 @@
 """License notices in documents: stated phrases, and blocks of text that contain most of a known notice.
 
-A block is a line, or a stretch of words across line ends that is about as long as the
-notice, so that wrapped notices are found too. Blocks and notices are sets of words. A
-notice's words are ordered by how rare they are in the corpus; a block that holds enough
-of them must hold one of the few rarest, so only these are joined. Sizes and positions
-then bound how many words can still match, and the remaining pairs are counted exactly.
-All of it is Spark expressions.
+A block is any stretch of words that is about as long as the notice, across line ends
+too. Blocks and notices are sets of words. A notice's words are ordered by how rare they
+are in the corpus; a block that holds enough of them must hold one of the few rarest, so
+only blocks around these are joined. Sizes and positions then bound how many words can
+match, and the remaining pairs are counted exactly. All of it is Spark expressions.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ NOTICES = {
     "bsd-conditions": "Redistribution and use in source and binary forms, with or without modification, are permitted",
 }
 
-CONTAINED = 0.8
+# Share of a notice's words that a block must hold. In short notices one missing word can be the license's name.
+CONTAINED = 0.9
 
 _OTHER = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_OTHER}]"
@@ -48,7 +49,13 @@ def _any_of(phrases: list[str]) -> str:
 
 
 def _n_words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(f"{_WORD}++"))
+    return F.size(F.array_remove(F.split(text, f"[{_OTHER}]"), ""))
+
+
+def _holds_any(text: Column, words: list[str]) -> Column:
+    """Whether a text can hold any of the words; far cheaper than looking for whole words."""
+    lowered = F.lower(text)
+    return reduce(lambda a, b: a | b, [lowered.contains(word) for word in words])
 
 
 def _words(text: Column) -> Column:
@@ -58,10 +65,14 @@ def _words(text: Column) -> Column:
 
 def phrase_places(docs: DataFrame) -> DataFrame:
     """Per document n_words, n_phrases, the words with which the first and last phrase start, and the labels."""
-    text, pattern = F.coalesce("text", F.lit("")), _any_of([phrase for phrase, _ in PHRASES.values()])
-    counted = docs.select("doc_id", text.alias("text"), _n_words(text).alias("n_words"), F.regexp_count(text, F.lit(pattern)).alias("n_phrases"))
+    phrases = [phrase for phrase, _ in PHRASES.values()]
+    text, pattern = F.coalesce("text", F.lit("")), _any_of(phrases)
+    # Only texts with a phrase's longest word are searched.
+    searched = F.when(_holds_any(text, [max(phrase.split(), key=len) for phrase in phrases]), text).otherwise("")
+    counted = docs.select("doc_id", _n_words(text).alias("n_words"), searched.alias("text"))
+    counted = counted.withColumn("n_phrases", F.regexp_count("text", F.lit(pattern)))
     rest, found = F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    last = F.col("n_words") - _n_words(F.element_at(rest, -1)) - _n_words(F.element_at(found, -1))
+    last = F.col("n_words") - _n_words(F.element_at(rest, -1)) - _n_words(F.try_element_at(found, F.lit(-1)))
     labels = F.create_map(*(F.lit(part) for word, (_, label) in PHRASES.items() for part in (word, label)))
     named = F.transform(found, lambda phrase: F.element_at(labels, F.lower(F.regexp_extract(phrase, f"^{_WORD}+", 0))))
     some = F.col("n_phrases") > 0
@@ -84,9 +95,9 @@ def word_ranks(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
 
 
 def contained_notices(docs: DataFrame, notices: dict[str, str], contained: float = CONTAINED) -> DataFrame:
-    """(doc_id, line, label, score): every line where a block begins that holds at least the share `contained` of a notice's words.
+    """(doc_id, label, score): the notices of which a block holds at least the share `contained`, and the largest such share.
 
-    Across line ends, a block has as many words as the notice would fill to that share.
+    A block has as many words as the notice would fill to that share.
     """
     listed = {label: re.findall("[a-z0-9]+", notice.lower()) for label, notice in notices.items()}
     ranks = word_ranks(docs, sorted(set().union(*listed.values())))
@@ -95,41 +106,32 @@ def contained_notices(docs: DataFrame, notices: dict[str, str], contained: float
     for label, words in listed.items():
         ordered = sorted(set(words), key=ranks.get)
         needed = math.ceil(contained * len(ordered) - 1e-9)
-        for place, word in enumerate(ordered[: len(ordered) - needed + 1]):
+        for word in ordered[: len(ordered) - needed + 1]:
             rare.add(word)
-            rows.append((ranks[word], place, label, [ranks[w] for w in ordered], needed, spans[label]))
-    index = docs.sparkSession.createDataFrame(rows, "rank int, place int, label string, notice array<int>, needed int, span int")
-
-    # Each line with the words after it that a block can reach. Without any of the rarest words it meets nothing in the join.
-    reach, has_rare = max(spans.values()) - 1, _any_of(sorted(rare))
-    line_on = rf"(?<![^\n])(?=([^\n]*+(?:[{_OTHER}]*+{_WORD}++){{0,{reach}}}))"
-    lines = docs.where(F.col("text").rlike(has_rare)).select(
-        "doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(line_on), F.lit(1))).alias("line", "content")
-    )
+            rows.append((ranks[word], label, [ranks[w] for w in ordered], needed, spans[label]))
+    index = docs.sparkSession.createDataFrame(rows, "rank int, label string, notice array<int>, needed int, span int")
+
     known = F.create_map(*(F.lit(part) for word, rank in ranks.items() for part in (word, rank)))
-    lines = lines.where(F.col("content").rlike(has_rare)).select(
-        "doc_id",
-        "line",
-        F.transform(_words(F.col("content")), lambda word: F.try_element_at(known, word)).alias("all"),
-        _n_words(F.substring_index("content", "\n", 1)).alias("n_line"),
-    )
-    lines = lines.select(
-        "doc_id",
-        "line",
-        F.array_sort(F.array_distinct(F.array_compact("all"))).alias("own"),
-        F.array_distinct(F.array_compact(F.slice("all", 1, F.col("n_line")))).alias("in_line"),
-        # The words around the line's end, and how many of them stand before it.
-        F.slice("all", F.greatest(F.col("n_line") - reach, F.lit(0)) + 1, 2 * reach).alias("around"),
-        F.least("n_line", F.lit(reach)).alias("n_before"),
+    ranked = F.transform(_words(F.col("text")), lambda word: F.try_element_at(known, word))
+    texts = docs.where(_holds_any(F.col("text"), sorted(rare))).select("doc_id", ranked.alias("ranks"))
+    # Each rare word with all words that a block around it can hold, and how many of them stand before it.
+    reach, rarest = max(spans.values()) - 1, [ranks[word] for word in sorted(rare)]
+    around = lambda rank, at: F.when(
+        rank.isin(rarest),
+        F.struct(
+            rank.alias("rank"),
+            F.least(at, F.lit(reach)).alias("before"),
+            F.slice("ranks", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach)) + reach + 1).alias("near"),
+        ),
     )
-    joined = lines.select("*", F.posexplode("own").alias("at", "rank")).join(F.broadcast(index), "rank")
-    # From the first shared word on, neither side may have too few words left.
-    possible = joined.where((F.size("own") - F.col("at") >= F.col("needed")) & (F.size("notice") - F.col("place") >= F.col("needed")))
+    places = texts.select("doc_id", F.explode(F.array_compact(F.transform("ranks", around))).alias("place")).select("doc_id", "place.*")
+    joined = places.join(F.broadcast(index), "rank")
     shared = lambda words: F.size(F.array_intersect(words, F.col("notice")))
-    starts = F.sequence(F.lit(1), F.greatest("n_before", F.lit(1)))
-    wrapped = F.array_max(F.transform(starts, lambda start: shared(F.slice("around", start, F.col("span")))))
-    counted = possible.withColumn("shared", F.greatest(shared(F.col("in_line")), wrapped))
-    return counted.where("shared >= needed").select("doc_id", "line", "label", (F.col("shared") / F.size("notice")).alias("score")).distinct()
+    possible = joined.where(shared(F.col("near")) >= F.col("needed"))
+    starts = F.sequence(F.greatest(F.col("before") - F.col("span") + 1, F.lit(0)), F.col("before"))
+    most = F.array_max(F.transform(starts, lambda start: shared(F.slice("near", start + 1, F.col("span")))))
+    counted = possible.select("doc_id", "label", "needed", most.alias("shared"), F.size("notice").alias("size")).where("shared >= needed")
+    return counted.groupBy("doc_id", "label").agg((F.max(F.col("shared") / F.col("size"))).alias("score"))
 
 
 def license_labels(docs: DataFrame, notices: dict[str, str] | None = None, contained: float = CONTAINED) -> DataFrame:
