@@ -11,55 +11,66 @@ them read like those next to the first occurrence.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decoupling.llm.batches import text_slices, texts_of
-from decoupling.llm.scratch import written
+from decoupling.llm.scratch import passing_tables, written
 
 # Fewest words of a repeated passage that is taken out.
 MIN_WORDS = 20
 
-_UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|$)", re.M)
-_NOT_WORD = re.compile(r"[\W_]+")
+# A unit ends with its line, or with a run of marks that white space follows.
+_UNIT = re.compile(r"(?:[^\n.!?]++|[.!?]++(?=\S))++[.!?]*+|[.!?]++")
 _WORD = re.compile(r"[^\W_]+")
 
-UNIT_SCHEMA = "doc_id long, text_key long, unit int, start int, end int, n_words int, digest binary"
+UNIT_SCHEMA = "doc_id long, text_key long, starts array<int>, ends array<int>, sizes array<int>, digests array<binary>"
 WORD_SCHEMA = "doc_id long, text_key long, unit int, words array<string>, starts array<int>, ends array<int>"
 
 
-def text_units(text: str) -> list[tuple[int, int, int, bytes]]:
-    """(start, end, words, digest) of each sentence or line with a word.
+def text_units(text: str) -> list[tuple[int, int]]:
+    """(start, end) of each sentence or line with a word."""
+    return [span for span in (match.span() for match in _UNIT.finditer(text)) if _WORD.search(text, *span)]
+
+
+def unit_digests(text: str) -> tuple[list[int], list[int], list[int], list[bytes]]:
+    """Where the units of `text_units` start and end, how many words they have, and what these say.
 
     Case, punctuation and white space don't count towards the digest.
     """
     import xxhash
 
-    found = []
+    starts, ends, sizes, digests = [], [], [], []
     for match in _UNIT.finditer(text):
-        words = _NOT_WORD.sub(" ", match[0].lower()).split()
+        words = _WORD.findall(match[0].lower())
         if words:
-            found.append((match.start(), match.end(), len(words), xxhash.xxh3_128_digest(" ".join(words))))
-    return found
+            starts.append(match.start())
+            ends.append(match.end())
+            sizes.append(len(words))
+            digests.append(xxhash.xxh3_128_digest(" ".join(words)))
+    return starts, ends, sizes, digests
 
 
-def corpus_units(docs: DataFrame) -> DataFrame:
-    """All units of all documents; text_key tells apart different texts under one doc_id."""
+def corpus_units(docs: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """All units of all documents; text_key tells apart different texts under one doc_id.
+
+    The texts are cut once: `store` keeps their units, some 20 bytes each.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=4 << 20):
-            keys = zip(batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist())
-            rows = [(*key, k, *unit) for key, text in zip(keys, texts_of(batch)) for k, unit in enumerate(text_units(text))]
-            columns = list(zip(*rows)) or [()] * len(_TYPES)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES.values())], names=list(_TYPES))
+            found = list(zip(*map(unit_digests, texts_of(batch))))
+            lists = [pa.array(values, pa.list_(kind)) for values, kind in zip(found, (pa.int32(), pa.int32(), pa.int32(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *lists], names=names)
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(cut, UNIT_SCHEMA)
-
-
-_TYPES = {"doc_id": pa.int64(), "text_key": pa.int64()} | dict.fromkeys(("unit", "start", "end", "n_words"), pa.int32()) | {"digest": pa.binary()}
+    names = ["doc_id", "text_key", "starts", "ends", "sizes", "digests"]
+    stored = store(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(cut, UNIT_SCHEMA), "units")
+    units = stored.select("doc_id", "text_key", F.posexplode(F.arrays_zip("starts", "ends", "sizes", "digests")).alias("unit", "of"))
+    columns = (F.col(f"of.{many}").alias(one) for many, one in (("starts", "start"), ("ends", "end"), ("sizes", "n_words"), ("digests", "digest")))
+    return units.select("doc_id", "text_key", "unit", *columns)
 
 
 def unit_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -72,7 +83,7 @@ def unit_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 units = text_units(text)
                 for k in numbers:
                     if 0 <= k < len(units):
-                        found = list(_WORD.finditer(text, *units[k][:2]))
+                        found = list(_WORD.finditer(text, *units[k]))
                         rows.append((doc_id, key, k, [m[0].lower() for m in found], [m.start() for m in found], [m.end() for m in found]))
             columns = list(zip(*rows)) or [()] * len(_WORD_TYPES)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _WORD_TYPES.values())], names=list(_WORD_TYPES))
@@ -137,24 +148,26 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     the documents that keep its units. A text without repeats has no row. Rows equal in
     id and text are one document, so such a row is no repeat of the other.
     """
-    units = corpus_units(docs)
-    place = F.struct("doc_id", "text_key", "unit")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
-    # Read back, the first occurrences leave Spark free to split a digest that is everywhere over many tasks.
-    first = written(first, "first-occurrences")
-    repeats = units.join(first, "digest").where(place != F.col("first"))
-    # Neighbouring units are as far apart as their ranks.
-    document = Window.partitionBy("doc_id", "text_key").orderBy("unit")
-    repeats = repeats.dropDuplicates(["doc_id", "text_key", "unit"]).withColumn("run", F.col("unit") - F.row_number().over(document))
-    passages = repeats.groupBy("doc_id", "text_key", "run").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.sum("n_words").alias("n_words"),
-        F.array_sort(F.collect_set("first.doc_id")).alias("first_ids"),
-        F.min(F.struct("unit", "first")).alias("head"),
-        F.max(F.struct("unit", "first")).alias("tail"),
-    )
-    passages = _extended(docs, written(passages, "repeated-runs"), first)
+    with passing_tables(docs.sparkSession) as store:
+        units = corpus_units(docs, store)
+        place = F.struct("doc_id", "text_key", "unit")
+        first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+        # Read back, the first occurrences leave Spark free to split a digest that is everywhere over many tasks.
+        first = written(first, "first-occurrences")
+        repeats = units.join(first, "digest").where(place != F.col("first"))
+        # Neighbouring units are as far apart as their ranks.
+        document = Window.partitionBy("doc_id", "text_key").orderBy("unit")
+        repeats = repeats.dropDuplicates(["doc_id", "text_key", "unit"]).withColumn("run", F.col("unit") - F.row_number().over(document))
+        runs = repeats.groupBy("doc_id", "text_key", "run").agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("n_words").alias("n_words"),
+            F.array_sort(F.collect_set("first.doc_id")).alias("first_ids"),
+            F.min(F.struct("unit", "first")).alias("head"),
+            F.max(F.struct("unit", "first")).alias("tail"),
+        )
+        runs = written(runs, "repeated-runs")
+    passages = _extended(docs, runs, first)
     return passages.where(F.col("n_alike") >= min_words).drop("run", "n_alike")
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,3 +21,24 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     spark, folder = df.sparkSession, fresh_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like `written` whose tables are deleted at the end of the block.
+
+    Only for tables whose results are all written by then.
+    """
+    folders = []
+
+    def store(df: DataFrame, purpose: str) -> DataFrame:
+        folders.append(fresh_folder(spark, purpose))
+        df.write.parquet(folders[-1])
+        return spark.read.schema(df.schema).parquet(folders[-1])
+
+    try:
+        yield store
+    finally:
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
