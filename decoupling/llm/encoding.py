@@ -55,7 +55,7 @@ class _Codes(dict):
 class TextEncoder:
     """Encodes lists of texts; keeps the ids of every piece it has met.
 
-    Special tokens' strings inside a text are ordinary text.
+    As in the library itself, a special token's string inside a text becomes that token.
     """
 
     def __init__(self, model: str):
@@ -63,7 +63,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(model)
-        self._tokenizer.encode_special_tokens = True
         size = self._tokenizer.get_vocab_size()
         spelled = [self._tokenizer.id_to_token(i) or "" for i in range(size)]
         self.byte_lengths = np.array([len(t) for t in spelled], np.int64)

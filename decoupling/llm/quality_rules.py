@@ -2,15 +2,15 @@
 
 Each rule votes to reject a document or abstains. No rule is right always, and no
 labels are needed: expectation-maximisation finds how often each rule rejects good
-and bad documents, from how the rules agree over the whole corpus. A document that
-rules reject is then judged by its posterior probability; all others are kept.
+and bad documents, from how the rules agree over the whole corpus. Every fault is
+measured in two ways, so that rules can confirm each other; a rule that others never
+confirm loses its say. A document that rules reject is then judged by its posterior
+probability; all others are kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +28,22 @@ MARKS = b"!?~^=+"
 CAPITALS = bytes(range(65, 91))
 REPEAT_WINDOW = 8
 
-# Share of a rule's votes that are taken to be right before the corpus is seen.
-BELIEVED = 0.95
-
 # Rules by name: what is divided by what, and the value from which the rule votes to reject. Below it, it
 # abstains: each rule knows one fault and can't vouch for a text.
 RULES = {
     "symbols": ("n_symbols", "n_words", 0.2),
+    "symbols_among_letters": ("n_symbols", "word_chars", 0.03),
     "repeated_lines": ("n_dup_lines", "n_lines", 0.5),
     "repeated_runs": ("n_repeat_words", "n_words", 0.3),
+    "few_distinct_words": ("n_words - n_distinct", "n_words", 0.8),
     "marks": ("n_marks", "n_words", 0.3),
+    "marks_among_letters": ("n_marks", "word_chars", 0.05),
     "capitals": ("n_capitals", "word_chars", 0.5),
+    "capitals_in_words": ("n_capitals", "n_words", 2.5),
     "long_words": ("word_chars", "n_words", 20),
-    "few_distinct_words": ("n_words - n_distinct", "n_words", 0.8),
+    "long_distinct_words": ("word_chars", "n_distinct", 25),
     "few_words": ("-n_words", "1", -3),
+    "few_letters": ("-word_chars", "1", -20),
 }
 
 
@@ -98,38 +100,36 @@ def _vote(rule: str) -> Column:
     return F.coalesce((F.expr(f"try_divide({measure}, {by})") >= reject).cast("int"), F.lit(0))
 
 
-def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[float, np.ndarray]:
-    """Log-odds of a good document before any vote, and what each rule's rejection adds (never above 0).
+def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+    """The probability that a document is good, for each combination of votes.
 
     `patterns` has one row of votes per distinct combination, `counts` its documents.
-    Documents that no rule rejects are the known good ones, up to the share BELIEVED;
-    the others start as doubtful and are judged anew in each round. Rules know different
-    faults and rarely agree on one, so each starts with a record of as many rejections
-    as it makes, of which the share BELIEVED was right.
+    There is one class of good documents and one for each kind of fault, and each class has
+    its own rate of rejections by each rule. The classes start from what rules agree on:
+    documents with two or more rejections, told apart by the busiest rule among them. All
+    rejected documents are then judged anew in each round; the others are good.
     """
-    doubted = patterns.any(axis=1)
-    good = np.where(doubted, 0.2, BELIEVED)
-    cast = patterns * counts[:, None]
-    odds, weights = 0.0, np.zeros(patterns.shape[1])
+    votes = patterns.sum(axis=1)
+    busiest = np.where(votes > 1, (patterns * (1 + counts @ patterns)).argmax(axis=1), -1)
+    kinds = np.unique(np.append(-1, busiest))  # the good ones come first
+    belongs = (busiest[:, None] == kinds).astype(float)
     for _ in range(rounds):
-        share = np.array([(counts * good).sum(), (counts * (1 - good)).sum()]) + 1
-        odds = log(share[0] / share[1])
-        on_good = (cast * (good[:, None] + 1 - BELIEVED)).sum(axis=0) + 1
-        on_bad = (cast * (1 - good[:, None] + BELIEVED)).sum(axis=0) + 1
-        weights = np.minimum(np.log(on_good / share[0]) - np.log(on_bad / share[1]), 0)
-        total = odds + patterns @ weights
-        good = np.where(doubted, 1 / (1 + np.exp(-np.clip(total, -50, 50))), BELIEVED)
-    return odds, weights
+        held = belongs * counts[:, None]
+        rates = (held.T @ patterns + 0.1) / (held.sum(axis=0)[:, None] + 0.2)
+        likely = patterns @ np.log(rates).T + (1 - patterns) @ np.log(1 - rates).T + np.log(held.sum(axis=0) + 0.1)
+        belongs = np.exp(likely - likely.max(axis=1, keepdims=True))
+        belongs /= belongs.sum(axis=1, keepdims=True)
+        belongs[votes == 0] = kinds == -1
+    return belongs[:, 0]
 
 
 def judged_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """Every document with its signals, its votes, `quality` (probability of being good) and `kept`.
 
     `docs` needs doc_id and text; other columns are ignored. A document that no rule
-    rejects is kept, however much of the corpus is bad, and has the quality BELIEVED;
-    any other is kept if its quality is at least `least`. A text without words, null
-    included, is measured as all zeros; rules that divide by them abstain. Repeated
-    rows are judged alike.
+    rejects is kept, however much of the corpus is bad; any other is kept if its quality
+    is at least `least`. A text without words, null included, is measured as all zeros;
+    rules that divide by them abstain. Repeated rows are judged alike.
     """
     voted = written(document_signals(docs), "signals").withColumns({f"vote_{rule}": _vote(rule) for rule in RULES})
     names = [f"vote_{rule}" for rule in RULES]
@@ -138,9 +138,7 @@ def judged_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
     if not table:
         return voted.withColumns({"quality": F.lit(0.0), "kept": F.lit(False)})
     patterns = np.array([row[:-1] for row in table], np.int64)
-    odds, weights = fit_votes(patterns, np.array([row[-1] for row in table], np.float64))
-    added = [F.col(name) * weight for name, weight in zip(names, weights.tolist())]
-    total = reduce(lambda a, b: a + b, added, F.lit(odds))
-    doubted = F.greatest(*names) > 0
-    quality = F.when(doubted, 1 / (1 + F.exp(-total))).otherwise(BELIEVED)
-    return voted.withColumn("quality", quality).withColumn("kept", ~doubted | (F.col("quality") >= least))
+    quality = fit_votes(patterns, np.array([row[-1] for row in table], np.float64))
+    rows = [(*votes, q) for votes, q in zip(patterns.tolist(), quality.tolist())]
+    judged = docs.sparkSession.createDataFrame(rows, ", ".join(f"{name} int" for name in names) + ", quality double")
+    return voted.join(F.broadcast(judged), names).withColumn("kept", F.col("quality") >= least)

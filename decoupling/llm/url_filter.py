@@ -12,6 +12,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from decoupling.llm.scratch import written
+from decoupling.workspace import bounded_broadcast
+
 # Host and path that a rule covers, and its verdict.
 RULES = {
     "com/": "allow",
@@ -66,18 +69,21 @@ def with_features(urls: DataFrame) -> DataFrame:
     )
 
 
-_FEATURES = ["f_length", "f_host_length", "f_labels", "f_hyphens", "f_depth", "f_digits", "f_entropy", "f_parameters", "f_suffix_blocked", "f_suffix_seen"]
+_FEATURES = ["f_length", "f_host_length", "f_labels", "f_hyphens", "f_depth", "f_digits", "f_entropy", "f_parameters", "f_suffix_pages"]
+
 
+def _suffix_statistics(urls: DataFrame) -> DataFrame:
+    """Per last host label how common it is, as the order of magnitude of its pages.
 
-def _suffix_statistics(labelled: DataFrame) -> DataFrame:
-    """Per last host label its smoothed share of blocked URLs and the logarithm of its URLs."""
-    blocked, seen = F.sum("label"), F.count("*")
-    return labelled.groupBy("suffix").agg(((blocked + 1) / (seen + 2)).alias("f_suffix_blocked"), F.log1p(seen).alias("f_suffix_seen"))
+    Verdicts don't count here: the listed rules cover whole suffixes, so the share of blocked
+    URLs, and any finer count, would name the rule instead of describing the URL.
+    """
+    return urls.groupBy("suffix").agg(F.floor(F.log10(F.count("*"))).cast("double").alias("f_suffix_pages"))
 
 
 def _with_suffixes(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    joined = urls.join(suffixes, "suffix", "left")
-    return joined.fillna({"f_suffix_blocked": 0.5, "f_suffix_seen": 0.0})
+    """Attach the statistics; nearly all URLs share a few suffixes, so the statistics are sent to the URLs while they are few."""
+    return urls.join(bounded_broadcast(suffixes), "suffix", "left").fillna({"f_suffix_pages": 0.0})
 
 
 def judged_urls(pages: DataFrame, rules: dict[str, str] | None = None, training_urls: int = TRAINING_URLS) -> DataFrame:
@@ -101,8 +107,8 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] | None = None, training_
         p_block = F.lit(0.0)
         judged = urls
     else:
-        # Only the trees' fit is bounded; every labelled URL counts for its suffix.
-        suffixes = _suffix_statistics(labelled).persist()
+        # Only the trees' fit is bounded; every URL counts for its suffix.
+        suffixes = written(_suffix_statistics(urls), "suffixes")
         assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
         trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7)
         model = trees.fit(assembler.transform(_with_suffixes(sample, suffixes)))

@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from decoupling.llm import decontamination, license_scan, near_copies, quality_classifier, quality_rules, repeated_text, url_filter
 from decoupling.llm.components import component_roots
@@ -123,6 +124,18 @@ def test_clean_documents_stay_where_most_are_junk(frame):
     assert min(found[i].quality for i, _ in good) > max(found[i].quality for i, _ in junk)
 
 
+@pytest.mark.parametrize("n_junk", [20, 300])
+def test_a_rule_without_agreement_loses_its_say(frame, monkeypatch, n_junk):
+    # The added rule rejects every third document, whatever it says.
+    monkeypatch.setitem(quality_rules.RULES, "noise", ("n_words % 3", "1", 2))
+    good = [(k, prose(k, 60 + k)) for k in range(200)]
+    kinds = (lambda k: " ".join(f"{w}$$$" for w in prose(k, 60 + k % 9).split()), lambda k: "same words again " * (30 + k % 9), lambda k: None)
+    junk = [(1000 + k, kinds[k % 3](k)) for k in range(n_junk)]
+    found = _by_id(quality_rules.judged_documents(frame([*good, *junk])))
+    assert sum(found[i].vote_noise for i, _ in good) > 60
+    assert {i for i, row in found.items() if row.kept} == {i for i, _ in good}
+
+
 def test_repeated_runs_are_counted_exactly():
     words = prose(5, 40).encode().split()
     for doubled in ([], words[3:10], words[3:11], words[3:15]):
@@ -177,6 +190,33 @@ def test_wrapped_notices_are_found(frame):
     assert [found[i].score for i in range(1, 6)] == [1, 1, 1, 1, 0]
 
 
+def test_notices_match_a_search_of_every_block(frame):
+    notices = {"short": "released under the mit license", "long": "one two three four five six seven eight nine ten eleven twelve"}
+    rng = random.Random(6)
+    vocabulary = sorted({w for n in notices.values() for w in n.split()} | {"x", "y"})
+    texts = {k: rng.choices(vocabulary, k=rng.randint(0, 60)) for k in range(150)}
+    for k in range(0, 150, 3):  # notices with a word changed, left out or added
+        words = rng.choice(list(notices.values())).split()
+        place = rng.randrange(len(words))
+        words[place : place + rng.randint(0, 1)] = rng.choice([[], ["x"], [words[place]]])
+        texts[k][5:5] = words
+    expected = {}
+    for k, words in texts.items():
+        for label, notice in notices.items():
+            known, span = set(notice.split()), -(-10 * len(notice.split()) // 9)
+            most = max((len(known & set(words[i : i + span])) for i in range(len(words))), default=0)
+            if most >= 0.9 * len(known):
+                expected[k, label] = most / len(known)
+    found = license_scan.contained_notices(frame([(k, "\n ".join(w)) for k, w in texts.items()]), notices)
+    assert {(r.doc_id, r.label): r.score for r in found.collect()} == expected and len(expected) > 20
+
+
+def test_prose_about_releases_is_no_notice(frame):
+    long = f"Released {prose(83, 400)} the {prose(84, 400)} under a license of MIT"
+    rows = [(1, "The band released the record under a new license."), (2, "Released under the new license."), (3, long)]
+    assert [r.labels for r in license_scan.license_labels(frame(rows)).collect()] == [[], [], []]
+
+
 def test_urls_by_rule_and_by_spelling(spark):
     rules = {"good.org/": "allow", "bad.org/": "block", "shop.bad.org/": "allow", "bad.org/ok/": "allow"}
     urls = ["http://a.BAD.org/x", "http://shop.bad.org/x", "https://bad.org/ok/1?a=/", "http://notbad.org/", "http://bad.org", None, "no scheme", "x://Good.org/?q"]
@@ -198,10 +238,33 @@ def test_urls_by_rule_and_by_spelling(spark):
     assert only_allowed.where("verdict = 'block'").count() == 0 and url_filter.judged_urls(pages.limit(0)).count() == 0
 
 
-def test_suffixes_count_all_labelled_urls(spark, monkeypatch):
-    urls = [f"http://{host}/{k}" for host in ("bad.org", "good.net") for k in range(50)]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    counted, statistics = [], url_filter._suffix_statistics
-    monkeypatch.setattr(url_filter, "_suffix_statistics", lambda labelled: counted.append(labelled.count()) or statistics(labelled))
-    url_filter.judged_urls(pages, {"bad.org/": "block", "good.net/": "allow"}, training_urls=20)
-    assert counted == [100]
+def test_suffixes_count_all_urls(spark):
+    urls = spark.createDataFrame([("org",)] * 120 + [("net",)] * 9, "suffix string")
+    assert {tuple(r) for r in url_filter._suffix_statistics(urls).collect()} == {("org", 2.0), ("net", 0.0)}
+
+
+def test_unseen_rules_are_judged_by_spelling(spark):
+    # Made-up addresses: blocked sites have long numbers, whatever their suffix.
+    rng = random.Random(8)
+    make = lambda host, bad, k: f"http://{host}/{rng.randrange(10**12)}?id={k}" if bad else f"http://{host}/about/page-{'abcde'[k % 5]}"
+    hosts = {"one.net": True, "two.net": True, "three.com": False, "four.org": False, "five.net": False}
+    rows = [(k, make(host, bad, k)) for host, bad in hosts.items() for k in range(60)]
+    pages = spark.createDataFrame([(i, url) for i, (_, url) in enumerate(rows)], "page_id long, url string")
+    known = {"one.net/": "block", "two.net/": "block", "three.com/": "allow", "four.org/": "allow"}
+    found = url_filter.judged_urls(pages, known).where("rule is null").collect()
+    assert len(found) == 60 and {r.verdict for r in found} == {"allow"}
+
+
+def test_later_urls_count_in_the_next_run(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    urls = [f"http://bad.org/{k}?x={k}" for k in range(30)] + [f"http://good.net/about{k}" for k in range(30)]
+    land = lambda name, first, some: pq.write_table(pa.table({"page_id": range(first, first + len(some)), "url": some}), folder / name)
+    land("a.parquet", 0, urls)
+    pages, rules = spark.read.schema("page_id long, url string").parquet(str(folder)), {"bad.org/": "block", "good.net/": "allow"}
+    assert url_filter.judged_urls(pages, rules).count() == 60
+    land("b.parquet", 60, [u + "9" for u in urls])
+    assert url_filter.judged_urls(spark.read.schema(pages.schema).parquet(str(folder)), rules).count() == 120

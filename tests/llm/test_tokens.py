@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -16,7 +17,6 @@ def ids_of():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], encoding.DEFAULT_MODEL))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -33,6 +33,16 @@ def test_pieces_give_the_ids_of_the_whole_text(ids_of):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [ids_of(t) for t in texts]
 
 
+def test_random_texts_with_special_strings(ids_of):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], encoding.DEFAULT_MODEL), encoding="utf-8") as file:
+        encoder = encoding.TextEncoder(file.read())
+    rng = random.Random(5)
+    parts = ["<|endoftext|>", "<|endoftext", " ", "  ", "\n", "a", "word", "'s", "é", "12", ".", "\t"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(2000)]
+    ids, counts = encoder.encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [ids_of(t) for t in texts]
+
+
 @pytest.mark.parametrize("crossing", ["first", "last"])
 def test_section_counts_add_up_to_the_document(frame, odd_rows, ids_of, crossing):
     found = defaultdict(list)
