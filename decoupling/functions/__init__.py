@@ -2,7 +2,6 @@
 
 from decoupling.functions.columns import (
     above,
-    all_not_null,
     clip,
     indicator,
     lateness_bucket,
@@ -20,7 +19,6 @@ from decoupling.functions.columns import (
 
 __all__ = [
     "above",
-    "all_not_null",
     "clip",
     "indicator",
     "lateness_bucket",

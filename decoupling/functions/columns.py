@@ -85,14 +85,6 @@ def lateness_bucket(days: str | Column) -> Column:
     )
 
 
-def all_not_null(*cols: str | Column) -> Column:
-    """True where every column is non-NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & col(c).isNotNull()
-    return cond
-
-
 def clip(c: str | Column, lo: float, hi: float) -> Column:
     """Bound a non-NULL value to [lo, hi]; NULL stays NULL."""
     c = col(c)

@@ -141,7 +141,13 @@ def daily_inputs(prices: DataFrame, index: DataFrame, benchmark: str, calendar:
 
 
 def feature_frame(
-    prices: DataFrame, index: DataFrame, benchmark: str | None = None, calendar: DataFrame | None = None, rows: int | None = None
+    prices: DataFrame,
+    index: DataFrame | None,
+    benchmark: str | None = None,
+    calendar: DataFrame | None = None,
+    rows: int | None = None,
+    days: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every feature of every panel row, before the completeness filter.
 
@@ -150,11 +156,13 @@ def feature_frame(
     with a `date` column, one row per trading day) saves a pass over `prices`.
     `rows`, the panel's approximate row count when known, sizes the partitions
     of the window stage; a panel already partitioned that way is not shuffled
-    again.
+    again. `days`, the result of `daily_inputs`, stands in for the index and the
+    benchmark's rows, so that `prices` may be a part of the panel. `keep` names
+    more columns of `prices` to pass on.
     """
     bench = resolve_benchmark(prices) if benchmark is None else benchmark
-    days = bounded_broadcast(daily_inputs(prices, index, bench, calendar))
-    df = by_series(prices.select("date", "symbol", "close"), rows=rows)
+    days = bounded_broadcast(daily_inputs(prices, index, bench, calendar) if days is None else days)
+    df = by_series(prices.select("date", "symbol", "close", *keep), rows=rows)
     df = simple_returns(df)
     df = log_returns(df)
     df = df.join(days, "date", "left")

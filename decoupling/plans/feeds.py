@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decoupling.functions import lateness_bucket, lateness_days
@@ -222,15 +222,12 @@ def merge_quotes(versions: DataFrame, late: DataFrame, table: DataFrame) -> tupl
     merged = q.latest_per_key(
         versions.unionByName(late_versions), ["symbol", "date"], ["received_at", "row_id"], PRICE_FIELDS, partition_by=["symbol"]
     )
-    old_dates = versions.select("date").distinct()
-    new_dates = late_versions.select("date").distinct().join(old_dates, "date", "left_anti")
-    spans = merged.groupBy("symbol").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    covered = spans.join(bounded_broadcast(new_dates), (F.col("date") >= F.col("lo")) & (F.col("date") <= F.col("hi"))).select("symbol")
+    calendar = q.grown_calendar(merged, versions)
+    spans = merged.groupBy("symbol").agg(F.min("date").alias("date"), F.max("date").alias("hi"))
+    covered = spans.join(bounded_broadcast(q.next_new_dates(calendar)), "date").where(F.col("next_new") <= F.col("hi")).select("symbol")
     touched = late_versions.select("symbol").unionByName(covered).distinct()
-    calendar = merged.select("date").distinct()
-    calendar = calendar.withColumn("slot", F.row_number().over(Window.orderBy("date")) - 1)
     rebuilt_versions = merged.join(touched, "symbol", "left_semi")
-    rebuilt = q.fill_gaps(q.densify(q.clean_prices(rebuilt_versions), calendar, PRICE_FIELDS), PRICE_FIELDS).select(*PRICES.fieldNames())
+    rebuilt = q.fill_gaps(q.densify(q.clean_prices(rebuilt_versions), calendar.select("date", "slot"), PRICE_FIELDS), PRICE_FIELDS).select(*PRICES.fieldNames())
     kept = table.join(touched, "symbol", "left_anti")
     return merged, kept.unionByName(rebuilt), touched
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,14 @@ from decoupling.functions import with_scalars
 from decoupling.operators import dataset, lstm, markov, metrics, training
 from decoupling.plans import jobs
 from decoupling.sources.sinks import replace_table
-from decoupling.sources.tables import FEATURE_COLUMNS, MODEL_BUNDLE
+from decoupling.sources.tables import FEATURE_COLUMNS, MODEL_BUNDLE, PREDICTIONS
 from decoupling.workspace import job_folder
 
 log = logging.getLogger("decoupling")
 
-MAX_SHARD_ROWS = 200_000
+# Shards that train side by side, however many rows there are. More shards use more machines, but each epoch
+# then takes fewer steps between two averages.
+SHARDS = 8
 
 
 def training_set(spark: SparkSession, source: str) -> DataFrame:
@@ -75,8 +78,7 @@ def lstm_logits(spark: SparkSession, source: str, length: int = 10) -> DataFrame
 
 
 def _scored_split(spark: SparkSession, source: str) -> DataFrame:
-    scored = lstm_score(spark, source)
-    return scored.join(_split_rows(spark, source).select("date", "symbol", "split", "label"), ["date", "symbol"])
+    return lstm.score_features(_split_rows(spark, source), jobs.stored_bundle(spark, source))
 
 
 def weighted_log_loss(spark: SparkSession, source: str) -> DataFrame:
@@ -98,42 +100,55 @@ def lstm_validate(spark: SparkSession, source: str) -> DataFrame:
     return validate(_scored_split(spark, source).where(F.col("split") == "validation"))
 
 
-def _fit_inputs(spark: SparkSession, source: str, hidden: int = 64):
+@dataclass
+class FitInputs:
+    """Sharded training rows and validation rows, both cached, and the scaler of the training split."""
+
+    sharded: DataFrame
+    valid: DataFrame
+    mean: np.ndarray
+    scale: np.ndarray
+    shape: training.Shape
+
+    def release(self) -> None:
+        self.sharded.unpersist()
+        self.valid.unpersist()
+
+
+def _fit_inputs(spark: SparkSession, source: str, hidden: int = 64, shards: int = SHARDS) -> FitInputs:
     rows = _split_rows(spark, source)
-    stats_row = dataset.scaler_stats(rows.where(F.col("split") == "train")).first()
-    mean = np.array([stats_row[f"m_{c}"] for c in FEATURE_COLUMNS], dtype=float)
-    scale = np.array([stats_row[f"s_{c}"] for c in FEATURE_COLUMNS], dtype=float)
-    scaled = dataset.standardize(rows, dataset.scaler_stats(rows.where(F.col("split") == "train")))
-    train = scaled.where(F.col("split") == "train")
-    n = train.count()
-    shards = max(1, math.ceil(n / MAX_SHARD_ROWS))
-    sharded = training.shard_rows(train, shards).persist()
-    valid = rows.where(F.col("split") == "validation")
-    return rows, mean, scale, sharded, valid, training.Shape(len(FEATURE_COLUMNS), hidden)
+    train = rows.where(F.col("split") == "train")
+    stats = dataset.scaler_stats(train)
+    row = stats.first()
+    mean, scale = (np.array([row[f"{kind}_{c}"] for c in FEATURE_COLUMNS], dtype=float) for kind in "ms")
+    sharded = training.shard_rows(dataset.standardize(train, stats), shards).persist()
+    valid = rows.where(F.col("split") == "validation").select(*FEATURE_COLUMNS, "label").persist()
+    return FitInputs(sharded, valid, mean, scale, training.Shape(len(FEATURE_COLUMNS), hidden))
+
+
+def _fresh_state(shape: training.Shape, seed: int) -> training.TrainState:
+    return training.TrainState(training.init_params(shape, seed), np.zeros(shape.size()), np.zeros(shape.size()))
 
 
 def lstm_train_epoch(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """One shuffled pass of mini-batch training from fresh weights; the epoch's mean loss."""
-    _, _, _, sharded, _, shape = _fit_inputs(spark, source)
-    state = training.TrainState(training.init_params(shape, seed), np.zeros(shape.size()), np.zeros(shape.size()))
+    given = _fit_inputs(spark, source)
     try:
-        _, loss = training.train_epoch(sharded, state, shape, epoch=0, seed=seed)
-        n = sharded.count()
+        _, loss = training.train_epoch(given.sharded, _fresh_state(given.shape, seed), given.shape, epoch=0, seed=seed)
+        n = given.sharded.count()
     finally:
-        sharded.unpersist()
+        given.release()
     return spark.createDataFrame([(0, n, float(loss))], "epoch int, n_rows bigint, train_loss double")
 
 
 def fit(spark: SparkSession, source: str, max_epochs: int = 100, patience: int = 10, lr: float = 1e-3, seed: int = 42, hidden: int = 64):
     """Train with early stopping on validation loss; returns (best bundle, epoch history rows)."""
-    rows, mean, scale, sharded, valid, shape = _fit_inputs(spark, source, hidden)
-    state = training.TrainState(training.init_params(shape, seed), np.zeros(shape.size()), np.zeros(shape.size()))
+    given = _fit_inputs(spark, source, hidden)
     transition = np.array(markov.TWO_STATE)
     try:
-        best, history = _epochs(sharded, valid, state, shape, mean, scale, transition, max_epochs, patience, lr, seed)
+        return _epochs(given.sharded, given.valid, _fresh_state(given.shape, seed), given.shape, given.mean, given.scale, transition, max_epochs, patience, lr, seed)
     finally:
-        sharded.unpersist()
-    return best, history
+        given.release()
 
 
 def _epochs(sharded, valid, state, shape, mean, scale, transition, max_epochs, patience, lr, seed):
@@ -164,11 +179,29 @@ def lstm_fit(spark: SparkSession, source: str) -> DataFrame:
     return spark.createDataFrame(history, HISTORY)
 
 
+def _saved_bundle(spark: SparkSession, source: str, folder: str, **settings) -> DataFrame:
+    """Fit scaler, network and transition matrix on the training split, and write the bundle and the losses of each epoch."""
+    bundle, history = fit(spark, source, **settings)
+    if bundle is None:
+        raise ValueError("the validation split has no complete rows to choose weights by")
+    train = _split_rows(spark, source).where(F.col("split") == "train")
+    bundle.transition = markov.matrix_rows(markov.fit_transitions(train.select("date", "symbol", F.col("label").alias("state"))))
+    replace_table(spark.createDataFrame(history, HISTORY), f"{folder}/history")
+    return replace_table(spark.createDataFrame(lstm.bundle_rows(bundle), MODEL_BUNDLE), f"{folder}/bundle", MODEL_BUNDLE)
+
+
 def training_job(spark: SparkSession, source: str) -> DataFrame:
     """Fit scaler, network and a transition matrix (on the training labels) and save the bundle table."""
-    bundle, _ = fit(spark, source)
-    train = _split_rows(spark, source).where(F.col("split") == "train")
-    trans = markov.fit_transitions(train.select("date", "symbol", F.col("label").alias("state")))
-    bundle.transition = markov.matrix_rows(trans)
-    table = spark.createDataFrame(lstm.bundle_rows(bundle), MODEL_BUNDLE)
-    return replace_table(table, f"{job_folder(spark, source, 'training_job')}/bundle", MODEL_BUNDLE)
+    return _saved_bundle(spark, source, job_folder(spark, source, "training_job"))
+
+
+def train_and_predict_job(spark: SparkSession, source: str, max_epochs: int = 40, patience: int = 6, lr: float = 3e-3) -> DataFrame:
+    """Train a scorer on this panel, save it, and predict every feature row with the bundle as loaded again.
+
+    The folder of the job's tables then holds `bundle`, `history` (training and validation
+    loss of each epoch) and `predictions`.
+    """
+    folder = job_folder(spark, source, "train_and_predict_job")
+    bundle = lstm.load_bundle(_saved_bundle(spark, source, folder, max_epochs=max_epochs, patience=patience, lr=lr))
+    predictions = replace_table(jobs.predict(jobs.landed(spark, source, "features"), bundle), f"{folder}/predictions", PREDICTIONS)
+    return predictions.join(chronological_split(spark, source), ["date", "symbol"]).select("date", "symbol", "split", *PREDICTIONS.fieldNames()[2:])

@@ -67,11 +67,6 @@ def valid_keys(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("date").isNotNull() & F.col("symbol").isNotNull())
 
 
-def rejected_rows(quotes: DataFrame) -> DataFrame:
-    """Quote rows a load rejects: a NULL date or symbol."""
-    return quotes.where(F.col("date").isNull() | F.col("symbol").isNull())
-
-
 def clean_prices(df: DataFrame) -> DataFrame:
     """Missing values become NULL: NaN in any price, and a close that is not above 0."""
     cleaned = {c: nan_to_null(c) for c in ["open", "high", "low", "adj_close"]}
@@ -109,6 +104,19 @@ def trading_calendar(quotes: DataFrame) -> DataFrame:
     return dates.withColumn("slot", F.row_number().over(Window.orderBy("date")) - 1)
 
 
+def grown_calendar(versions: DataFrame, old_versions: DataFrame) -> DataFrame:
+    """(date, is_new, slot): the calendar of the new versions, and which of its dates the old ones lack."""
+    known = old_versions.select("date").distinct().withColumn("is_new", F.lit(False))
+    dates = versions.select("date").distinct().join(known, "date", "left")
+    return dates.select("date", F.coalesce("is_new", F.lit(True)).alias("is_new"), (F.row_number().over(Window.orderBy("date")) - 1).alias("slot"))
+
+
+def next_new_dates(calendar: DataFrame) -> DataFrame:
+    """(date, next_new): for each trading date the first new one from it on."""
+    following = Window.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return calendar.select("date", F.min(F.when(F.col("is_new"), F.col("date"))).over(following).alias("next_new"))
+
+
 def series_window(key: str = "symbol", order: str = "date") -> Window:
     return Window.partitionBy(key).orderBy(order)
 
@@ -184,7 +192,3 @@ def key_violations(quotes: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
     kind = F.when(null_key, F.lit("null_key")).when(F.col("n_versions") == 1, F.lit("repeat")).otherwise(F.lit("conflict"))
     out = per_key.where(null_key | (F.col("n_rows") > 1))
     return out.select("date", "symbol", kind.alias("kind"), F.col("n_rows").cast("bigint"), F.col("n_versions").cast("bigint"))
-
-
-def symbol_filter(symbols: list[str]) -> Column:
-    return F.col("symbol").isin(list(symbols))
