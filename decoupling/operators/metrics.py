@@ -14,46 +14,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from decoupling.functions import indicator, scalars
+from decoupling.functions import indicator, with_scalars
 
-SCORE_BUCKETS = 1024
+SCORE_BUCKETS = 128
 
 
-def score_table(scored: DataFrame, score: str = "score", label: str = "label", buckets: int = SCORE_BUCKETS) -> DataFrame:
+def score_table(
+    scored: DataFrame, score: str = "score", label: str = "label", buckets: int = SCORE_BUCKETS, groups: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per distinct non-NULL score, in descending order.
 
     Columns: score, pos, neg, tp, fp (cumulative, this score included), step
     (0-based rank), next_pos, next_neg (of the next lower score, NULL at the
-    end), bucket, and the totals P and N.
+    end), bucket, and the totals P and N. With `groups`, a few combinations of
+    these columns, each combination has a table of its own. Buckets are cut at
+    quantiles of the distinct scores, so none holds much more than its share.
     """
     s = F.col(score)
-    rows = scored.where(s.isNotNull() & F.col(label).isNotNull()).select(s.cast("double").alias("score"), F.col(label).cast("long").alias("label"))
-    st = rows.groupBy("score").agg(F.sum("label").alias("pos"), (F.count(F.lit(1)) - F.sum("label")).alias("neg"))
-    rng = scalars(st.agg(F.min("score").alias("lo"), F.max("score").alias("hi")))
-    width = rng["hi"] - rng["lo"]
-    bucket = F.when(width > 0, F.least(F.floor((rng["hi"] - F.col("score")) / width * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
-    st = st.withColumn("bucket", bucket.cast("int"))
-    per_bucket = st.groupBy("bucket").agg(
+    rows = scored.where(s.isNotNull() & F.col(label).isNotNull())
+    rows = rows.select(*groups, s.cast("double").alias("score"), F.col(label).cast("long").alias("label"))
+    st = rows.groupBy(*groups, "score").agg(F.sum("label").alias("pos"), (F.count(F.lit(1)) - F.sum("label")).alias("neg"))
+    cuts = st.groupBy(*groups).agg(F.percentile_approx("score", [k / buckets for k in range(1, buckets + 1)]).alias("_cuts"))
+    st = st.join(F.broadcast(cuts), list(groups)) if groups else with_scalars(st, cuts)
+    above = F.size(F.filter("_cuts", lambda cut: cut > F.col("score")))
+    st = st.withColumn("bucket", above).drop("_cuts")
+    per_bucket = st.groupBy(*groups, "bucket").agg(
         F.sum("pos").alias("b_pos"),
         F.sum("neg").alias("b_neg"),
         F.count(F.lit(1)).alias("b_n"),
         F.max_by(F.struct("pos", "neg"), "score").alias("b_first"),
     )
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy(*groups).orderBy("bucket")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = per_bucket.select(
+        *groups,
         "bucket",
         F.coalesce(F.sum("b_pos").over(before), F.lit(0)).alias("o_pos"),
         F.coalesce(F.sum("b_neg").over(before), F.lit(0)).alias("o_neg"),
         F.coalesce(F.sum("b_n").over(before), F.lit(0)).alias("o_n"),
-        F.lead("b_first").over(Window.orderBy("bucket")).alias("o_next"),
+        F.lead("b_first").over(in_order).alias("o_next"),
         F.sum("b_pos").over(everything).alias("P"),
         F.sum("b_neg").over(everything).alias("N"),
     )
-    st = st.join(F.broadcast(offsets), "bucket")
-    w = Window.partitionBy("bucket").orderBy(F.desc("score"))
+    st = st.join(F.broadcast(offsets), [*groups, "bucket"])
+    w = Window.partitionBy(*groups, "bucket").orderBy(F.desc("score"))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return st.select(
+        *groups,
         "score",
         "pos",
         "neg",
@@ -104,9 +112,9 @@ def average_precision_value() -> Column:
 CURVE_AREAS = {"roc_auc": roc_auc_value, "pr_auc": pr_auc_value, "average_precision": average_precision_value}
 
 
-def curve_areas(table: DataFrame, names: list[str]) -> DataFrame:
-    """One row with the named areas (roc_auc, pr_auc, average_precision), all from one pass over the score table."""
-    return table.agg(*[CURVE_AREAS[n]().alias(n) for n in names])
+def curve_areas(table: DataFrame, names: list[str], groups: tuple[str, ...] = ()) -> DataFrame:
+    """One row, or one per group, with the named areas (roc_auc, pr_auc, average_precision), all from one pass over the score table."""
+    return table.groupBy(*groups).agg(*[CURVE_AREAS[n]().alias(n) for n in names])
 
 
 def roc_auc(table: DataFrame) -> DataFrame:
@@ -143,7 +151,6 @@ def roc_curve(table: DataFrame, drop_intermediate: bool = True) -> DataFrame:
     difference (it lies on the segment between its neighbours) is dropped; the
     highest and lowest scores are always kept. The rate of an absent class is NULL.
     """
-    spark = table.sparkSession
     last = F.col("next_pos").isNull()
     first = F.col("step") == 0
     collinear = (F.col("next_pos") == F.col("pos")) & (F.col("next_neg") == F.col("neg"))
@@ -158,7 +165,9 @@ def roc_curve(table: DataFrame, drop_intermediate: bool = True) -> DataFrame:
         F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
         F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"),
     )
-    start = spark.range(1).select(F.lit(0).cast("bigint").alias("step"), F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    totals = table.agg(F.first("P").alias("P"), F.first("N").alias("N"))
+    nothing = [F.when(F.col(total) > 0, 0.0).alias(rate) for total, rate in (("N", "fpr"), ("P", "tpr"))]
+    start = totals.select(F.lit(0).cast("bigint").alias("step"), F.lit(None).cast("double").alias("threshold"), *nothing)
     return start.unionByName(points)
 
 
@@ -192,6 +201,11 @@ def _safe(num, den):
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
+def rates(tp: Column, fp: Column, fn: Column) -> list[Column]:
+    """precision, recall and f1 from counts; 0 wherever a denominator is 0."""
+    return [_safe(tp, tp + fp).alias("precision"), _safe(tp, tp + fn).alias("recall"), _safe(2 * tp, 2 * tp + fp + fn).alias("f1")]
+
+
 def precision_recall_f1(scored: DataFrame, score: str = "score", label: str = "label", cutoff: float = 0.5) -> DataFrame:
     """Positive-class precision, recall and F1; 0 wherever a denominator is 0."""
     c = confusion_counts(scored, score, label, cutoff)

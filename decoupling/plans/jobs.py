@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from decoupling.functions import with_scalars
 from decoupling.operators import lstm, markov, metrics
+from decoupling.operators.dataset import with_split
 from decoupling.operators.features import feature_frame, resolve_benchmark
 from decoupling.operators.labels import label_frame, quantile_labels as quantile_rule, runs
 from decoupling.plans import inputs
@@ -296,17 +297,63 @@ def quantile_labels_approx(spark: SparkSession, source: str) -> DataFrame:
     return quantile_rule(landed(spark, source, "features"), exact=False)
 
 
-def episode_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """Labelled episodes against alert runs: detected episodes and true alerts."""
+def _episode_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Per symbol with feature rows: labelled episodes and alert runs, and how many share a date with one of the other kind."""
     rows = landed_predictions(spark, source).select("date", "symbol", "flag").join(landed(spark, source, "labels"), ["date", "symbol"])
     rows = runs(runs(rows, "label", run="episode"), "flag", run="alert")
-    ep = rows.where(F.col("episode").isNotNull()).groupBy("symbol", "episode").agg(F.max("flag").alias("hit"))
-    al = rows.where(F.col("alert").isNotNull()).groupBy("symbol", "alert").agg(F.max("label").alias("hit"))
-    e = ep.agg(F.count(F.lit(1)).alias("n_episodes"), F.count_if(F.col("hit") == 1).alias("n_detected"))
-    a = al.agg(F.count(F.lit(1)).alias("n_alerts"), F.count_if(F.col("hit") == 1).alias("n_true_alerts"))
-    out = with_scalars(e, a)
+    ep = rows.groupBy("symbol", "episode").agg(F.max("flag").alias("hit"))
+    al = rows.groupBy("symbol", "alert").agg(F.max("label").alias("hit"))
+    count = lambda of, run, n, n_hit: of.groupBy("symbol").agg(
+        F.count(run).alias(n), F.count_if(F.col(run).isNotNull() & (F.col("hit") == 1)).alias(n_hit)
+    )
+    return count(ep, "episode", "n_episodes", "n_detected").join(count(al, "alert", "n_alerts", "n_true_alerts"), "symbol")
+
+
+EPISODE_COUNTS = ["n_episodes", "n_detected", "n_alerts", "n_true_alerts"]
 
-    def ratio(num: str, den: str):
-        return F.coalesce(F.try_divide(F.col(num).cast("double"), F.col(den).cast("double")), F.lit(0.0))
 
-    return out.select("n_episodes", "n_detected", "n_alerts", "n_true_alerts", ratio("n_detected", "n_episodes").alias("event_recall"), ratio("n_true_alerts", "n_alerts").alias("event_precision"))
+def _with_event_rates(counts: DataFrame) -> DataFrame:
+    ratio = lambda num, den: F.coalesce(F.try_divide(F.col(num).cast("double"), F.col(den).cast("double")), F.lit(0.0))
+    return counts.select("*", ratio("n_detected", "n_episodes").alias("event_recall"), ratio("n_true_alerts", "n_alerts").alias("event_precision"))
+
+
+def episode_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Labelled episodes against alert runs: detected episodes and true alerts."""
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in EPISODE_COUNTS]
+    return _with_event_rates(_episode_counts(spark, source).agg(*totals))
+
+
+def episode_metrics_by_symbol(spark: SparkSession, source: str) -> DataFrame:
+    """Event-level recall and precision of each series: which series does the filter miss?"""
+    return _with_event_rates(_episode_counts(spark, source).select("symbol", *EPISODE_COUNTS))
+
+
+def evaluation_by_split(spark: SparkSession, source: str) -> DataFrame:
+    """The five metrics of raw and smoothed scores, apart for training, validation and test dates."""
+    models = F.array(*[F.struct(F.lit(m).alias("model"), F.col(score).alias("score"), F.lit(cut).alias("cutoff")) for m, score, cut in MODELS])
+    rows = with_split(evaluated_rows(spark, source)).select("split", "label", F.inline(models))
+    groups = ("split", "model")
+    predicted, actual = F.coalesce(F.col("score") > F.col("cutoff"), F.lit(False)), F.col("label") == 1
+    counts = rows.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.col("label").cast("double")).alias("anomaly_ratio"),
+        *metrics.rates(F.count_if(predicted & actual), F.count_if(predicted & ~actual), F.count_if(~predicted & actual)),
+    )
+    areas = metrics.curve_areas(metrics.score_table(rows, groups=groups), ["roc_auc", "pr_auc"], groups)
+    return counts.join(areas, list(groups), "left").select(*groups, "n_rows", "anomaly_ratio", *METRIC_NAMES)
+
+
+def three_state_job(spark: SparkSession, source: str, matrix=None) -> DataFrame:
+    """Score every feature row and smooth it with the states normal, anomalous and recovery; writes the predictions.
+
+    `matrix` is the 3 x 3 transition matrix; one of another size, or whose rows are no
+    probabilities, is an error.
+    """
+    matrix = markov.check_transitions(markov.THREE_STATE if matrix is None else matrix)
+    if len(matrix) != 3:
+        raise ValueError(f"three states need a 3 x 3 matrix, not {matrix.shape}")
+    scored = lstm.score_features(landed(spark, source, "features"), stored_bundle(spark, source)).select("date", "symbol", "p_anom")
+    posts = ["post_normal", "post_anomalous", "post_recovery"]
+    filtered = markov.forward_filter(scored, matrix=matrix).toDF("symbol", "date", "p_anom", *posts)
+    flagged = markov.consecutive_flags(markov.decode_state(filtered, posts))
+    return replace_table(flagged.select("date", "symbol", "p_anom", *posts, "state", "flag"), f"{_tables(spark, source, 'three_state_job')}/predictions")

@@ -29,22 +29,23 @@ def training_set(spark: SparkSession, source: str) -> DataFrame:
     return jobs.landed(spark, source, "features").join(jobs.landed(spark, source, "labels"), ["date", "symbol"])
 
 
-def _split_rows(spark: SparkSession, source: str) -> DataFrame:
+def split_rows(spark: SparkSession, source: str) -> DataFrame:
+    """The training set with the split of each row's date."""
     return dataset.with_split(training_set(spark, source))
 
 
 def chronological_split(spark: SparkSession, source: str) -> DataFrame:
     """train / validation / test of every training row by its date's rank."""
-    return _split_rows(spark, source).select("date", "symbol", "split")
+    return split_rows(spark, source).select("date", "symbol", "split")
 
 
 def class_balance(spark: SparkSession, source: str) -> DataFrame:
     """Rows, dates and positive rate per split and overall."""
-    return dataset.class_balance(_split_rows(spark, source))
+    return dataset.class_balance(split_rows(spark, source))
 
 
 def _scaled(spark: SparkSession, source: str) -> DataFrame:
-    rows = _split_rows(spark, source)
+    rows = split_rows(spark, source)
     stats = dataset.scaler_stats(rows.where(F.col("split") == "train"))
     return dataset.standardize(rows, stats)
 
@@ -78,7 +79,7 @@ def lstm_logits(spark: SparkSession, source: str, length: int = 10) -> DataFrame
 
 
 def _scored_split(spark: SparkSession, source: str) -> DataFrame:
-    return lstm.score_features(_split_rows(spark, source), jobs.stored_bundle(spark, source))
+    return lstm.score_features(split_rows(spark, source), jobs.stored_bundle(spark, source))
 
 
 def weighted_log_loss(spark: SparkSession, source: str) -> DataFrame:
@@ -116,7 +117,7 @@ class FitInputs:
 
 
 def _fit_inputs(spark: SparkSession, source: str, hidden: int = 64, shards: int = SHARDS) -> FitInputs:
-    rows = _split_rows(spark, source)
+    rows = split_rows(spark, source)
     train = rows.where(F.col("split") == "train")
     stats = dataset.scaler_stats(train)
     row = stats.first()
@@ -184,7 +185,7 @@ def _saved_bundle(spark: SparkSession, source: str, folder: str, **settings) ->
     bundle, history = fit(spark, source, **settings)
     if bundle is None:
         raise ValueError("the validation split has no complete rows to choose weights by")
-    train = _split_rows(spark, source).where(F.col("split") == "train")
+    train = split_rows(spark, source).where(F.col("split") == "train")
     bundle.transition = markov.matrix_rows(markov.fit_transitions(train.select("date", "symbol", F.col("label").alias("state"))))
     replace_table(spark.createDataFrame(history, HISTORY), f"{folder}/history")
     return replace_table(spark.createDataFrame(lstm.bundle_rows(bundle), MODEL_BUNDLE), f"{folder}/bundle", MODEL_BUNDLE)
