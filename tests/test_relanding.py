@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from decoupling.plans import landing, scoring
@@ -17,7 +20,9 @@ def test_later_files_are_seen_in_the_same_session(spark, sf001, tmp_path):
     last = quotes.agg(F.max("date")).first()[0]
     quotes.where(F.col("date") <= F.date_sub(F.lit(last), 200)).write.parquet(f"{folder}/quotes.parquet")
     early = landing.load_quotes(spark, folder).count(), scoring.scored_labels(spark, folder).count(), scoring.roc_auc(spark, folder).first()[0]
-    quotes.where(F.col("date") > F.date_sub(F.lit(last), 200)).write.mode("append").parquet(f"{folder}/quotes.parquet")
+    # Written past Spark, as another program would: the session isn't told of the new file.
+    given = pq.read_table(f"{sf001}/quotes.parquet")
+    pq.write_table(given.filter(pc.greater(given["date"], last - dt.timedelta(days=200))), f"{folder}/quotes.parquet/later.parquet")
     late = landing.load_quotes(spark, folder).count(), scoring.scored_labels(spark, folder).count(), scoring.roc_auc(spark, folder).first()[0]
     fresh = landing.load_quotes(spark, sf001).count(), scoring.scored_labels(spark, sf001).count(), scoring.roc_auc(spark, sf001).first()[0]
     assert early[0] < late[0] and early[1] < late[1]
