@@ -43,7 +43,7 @@ SHARD_PAIRS = 250_000
 SLICE = 1 << 16
 
 # Distinct pieces of text a task remembers before it starts afresh.
-MAX_PIECES = 300_000
+MAX_PIECES = 150_000
 
 # Bytes of text, or of one vocabulary's ids, that are worked on at a time.
 BATCH_BYTES = 1 << 20
@@ -221,22 +221,29 @@ class _Models:
 
 
 def encoded_twice(docs: DataFrame, models: _Models) -> DataFrame:
-    """doc_id and the ids of both vocabularies, as little-endian 32-bit integers."""
+    """doc_id and the ids of both vocabularies, in as few bytes as their size allows."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = models.encoders()
         for batch in text_slices(batches, limit=BATCH_BYTES):
-            sides = encoders.encode(batch.column("text").to_pylist())
+            sides = [(ids.astype(_kind(own)), counts) for (ids, counts), own in zip(encoders.encode(batch.column("text").to_pylist()), encoders.sizes)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(_binary(*side) for side in sides)], names=["doc_id", "a", "b"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, a binary, b binary")
 
 
-def _sides(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _kind(sizes: np.ndarray) -> type:
+    """The type in which a vocabulary's ids are stored."""
+    return np.uint16 if len(sizes) <= 1 << 16 else np.int32
+
+
+def _sides(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Both vocabularies' ids of a batch, each with their number per text."""
     found = []
-    for side in ("a", "b"):
+    for side, own in zip(("a", "b"), sizes):
         data, ends = _bytes_of(batch.column(side))
-        found += [data.view("<i4"), np.diff(np.append(0, ends)) // 4]
+        ids = data.view(_kind(own))
+        found += [ids.astype(np.int32), np.diff(np.append(0, ends)) // ids.itemsize]
     return tuple(found)
 
 
@@ -245,8 +252,8 @@ def linked_pairs(encoded: DataFrame, sizes: Broadcast) -> DataFrame:
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
-        for batch in text_slices(batches, "a", BATCH_BYTES):
-            seen = _distinct(np.append(seen, _distinct(aligned(*_sides(batch), sizes.value).pairs)))
+        for batch in text_slices(batches, "a", BATCH_BYTES // 4):
+            seen = _distinct(np.append(seen, _distinct(aligned(*_sides(batch, sizes.value), sizes.value).pairs)))
             if len(seen) > PASS_PAIRS:
                 yield pa.RecordBatch.from_arrays([pa.array(seen)], names=["pair"])
                 seen = seen[:0]
@@ -301,8 +308,8 @@ def document_counts(encoded: DataFrame, numbering: Broadcast, sizes: Broadcast)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(numbering.value.keys)
         totals = np.zeros(-(-n // SLICE) * SLICE, np.int64)
-        for batch in text_slices(batches, "a", BATCH_BYTES):
-            found = aligned(*_sides(batch), sizes.value)
+        for batch in text_slices(batches, "a", BATCH_BYTES // 4):
+            found = aligned(*_sides(batch, sizes.value), sizes.value)
             number = numbering.value.numbers(found.pairs)
             text_of = np.repeat(np.arange(batch.num_rows), found.n_links)
             once = _distinct((text_of * n + number)[number >= 0])
@@ -331,8 +338,8 @@ def _looked_up(encoded: DataFrame, numbering: Broadcast, counts: Broadcast, size
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair_counts, best = counts.value
         spelling = GroupSpelling(tuple(map(len, sizes.value))) if last else None
-        for batch in text_slices(batches, "a", BATCH_BYTES):
-            a, a_counts, b, b_counts = _sides(batch)
+        for batch in text_slices(batches, "a", BATCH_BYTES // 4):
+            a, a_counts, b, b_counts = _sides(batch, sizes.value)
             found = aligned(a, a_counts, b, b_counts, sizes.value)
             number = numbering.value.numbers(found.pairs)
             held, text_of = number >= 0, np.repeat(np.arange(batch.num_rows), found.n_links)
