@@ -88,11 +88,12 @@ def unit_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             columns = list(zip(*rows)) or [()] * len(_WORD_TYPES)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _WORD_TYPES.values())], names=list(_WORD_TYPES))
 
-    by_text = wanted.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_set("unit").alias("units"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    joined = texts.join(by_text, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
-    found = joined.select("doc_id", "text_key", "units", "text").mapInArrow(cut, WORD_SCHEMA)
-    return found.dropDuplicates(["doc_id", "text_key", "unit"])
+    # Plain equality of keys that are never null lets the join keep the partitioning that removes repeated rows.
+    keyed = lambda df: df.withColumns({"_id": F.coalesce("doc_id", F.lit(0)), "_no_id": F.col("doc_id").isNull()})
+    keys = ["_id", "_no_id", "text_key"]
+    texts = keyed(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")).dropDuplicates(keys)
+    by_text = keyed(wanted).groupBy(*keys).agg(F.collect_set("unit").alias("units"))
+    return texts.join(by_text, keys).select("doc_id", "text_key", "units", "text").mapInArrow(cut, WORD_SCHEMA)
 
 
 _WORD_TYPES = {"doc_id": pa.int64(), "text_key": pa.int64(), "unit": pa.int32(), "words": pa.list_(pa.string())} | dict.fromkeys(("starts", "ends"), pa.list_(pa.int32()))
