@@ -58,7 +58,7 @@ def test_benchmark_windows_are_found_whole(spark, frame):
     found = decontamination.benchmark_hits(frame(docs), items).collect()
     assert sorted((r.doc_id or 0, r.n_words, r.n_hit, tuple(r.item_ids)) for r in found) == [
         (0, 14, 14, ("1",)), (1, 16, 14, ("1",)), (2, 12, 10, ("1",)), (3, 9, 0, ()), (4, 3, 2, ("2",)), (5, 0, 0, ()), (5, 0, 0, ()),
-    ]
+    ]
     assert decontamination.benchmark_hits(frame(docs), items.limit(0)).where("n_hit > 0").count() == 0
     assert decontamination.benchmark_hits(frame([]), items).count() == 0
 
@@ -231,7 +231,7 @@ def test_urls_by_rule_and_by_spelling(spark):
     assert [(found[k].rule, found[k].host, found[k].path) for k in range(8)] == [
         ("bad.org/", "a.bad.org", "/x"), ("shop.bad.org/", "shop.bad.org", "/x"), ("bad.org/ok/", "bad.org", "/ok/1"), (None, "notbad.org", "/"),
         (None, "bad.org", ""), (None, "", ""), (None, "", ""), ("good.org/", "good.org", "/"),
-    ]
+    ]
     verdicts = [found[k].verdict for k in range(408, 508)]
     assert verdicts.count("block") == 50 and set(verdicts[:50]) == {"block"}
     only_allowed = url_filter.judged_urls(pages, {"good.org/": "allow"})
