@@ -22,7 +22,7 @@ from decoupling.llm.words import words_of
 
 WINDOW_WORDS = 10
 
-# Windows that one pass over the documents looks for; a larger benchmark takes more passes.
+# Windows with their item that one pass over the documents looks for; a larger benchmark takes more passes.
 PASS_WINDOWS = 500_000
 
 SCHEMA = "doc_id long, text string, n_words long, n_hit long, item_ids array<string>, spans array<struct<start:int,end:int>>"
@@ -129,9 +129,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     neither do items without words or without an id. Repeated rows are judged each
     by itself.
     """
-    windows = written(item_windows(benchmark, window_words).where("item_id is not null"), "benchmark-windows")
+    windows = written(item_windows(benchmark, window_words).where("item_id is not null").distinct(), "benchmark-windows")
     passes = max(1, -(-windows.count() // PASS_WINDOWS))
-    dealt = windows.withColumn("pass", F.pmod(F.xxhash64("words"), F.lit(passes)))
+    # The items of a window that very many share are dealt over all passes, so no pass holds much more than its share.
+    dealt = windows.withColumn("pass", F.pmod(F.xxhash64("words", "item_id"), F.lit(passes)))
     found = docs.select("doc_id", "text", F.lit(0).alias("n_words"), F.lit(0).alias("n_hit"), _nothing("string"), _nothing("struct<start:int,end:int>"))
     found = found.toDF("doc_id", "text", "n_words", "n_hit", "item_ids", "spans")
     for k in range(passes):

@@ -71,6 +71,17 @@ def test_more_passes_find_the_same(spark, frame, monkeypatch):
     assert sorted((r.doc_id, r.n_hit, r.item_ids) for r in decontamination.benchmark_hits(docs, items).collect()) == once
 
 
+def test_a_window_of_very_many_items_is_searched_in_parts(spark, frame, monkeypatch):
+    template = prose(70, 10)
+    items = spark.createDataFrame([(k % 60, f"{template} {template}") for k in range(120)], "item_id long, text string")
+    index, sizes = decontamination._index, []
+    monkeypatch.setattr(decontamination, "PASS_WINDOWS", 60)
+    monkeypatch.setattr(decontamination, "_index", lambda docs, windows: sizes.append(windows.count()) or index(docs, windows))
+    found = decontamination.benchmark_hits(frame([(1, f"so: {template}"), (2, prose(71, 30))]), items).collect()
+    assert {r.doc_id: (r.n_hit, r.item_ids) for r in found} == {1: (10, sorted(map(str, range(60)))), 2: (0, [])}
+    assert sum(sizes) == 600 and max(sizes) < 120
+
+
 def test_repeated_passages_go_and_the_first_stays(frame, odd_rows):
     passage = prose(60, 72)
     rows = [*odd_rows, (20, f"{prose(61, 27)} {passage}\n{prose(62, 27)}"), (21, f"{prose(63, 27)}\n{passage} {prose(64, 27)}"), (22, prose(65, 90))]
