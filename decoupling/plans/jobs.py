@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from decoupling.functions import with_scalars
-from decoupling.operators import lstm, markov, metrics
+from decoupling.operators import calibration, lstm, markov, metrics
 from decoupling.operators.dataset import with_split
 from decoupling.operators.features import feature_frame, resolve_benchmark
 from decoupling.operators.labels import label_frame, quantile_labels as quantile_rule, runs
@@ -357,3 +357,17 @@ def three_state_job(spark: SparkSession, source: str, matrix=None) -> DataFrame:
     filtered = markov.forward_filter(scored, matrix=matrix).toDF("symbol", "date", "p_anom", *posts)
     flagged = markov.consecutive_flags(markov.decode_state(filtered, posts))
     return replace_table(flagged.select("date", "symbol", "p_anom", *posts, "state", "flag"), f"{_tables(spark, source, 'three_state_job')}/predictions")
+
+
+def calibration_job(spark: SparkSession, source: str) -> DataFrame:
+    """Stored scores as probabilities that mean what they say; training with weighted positives inflates the scores.
+
+    The curve is fitted on validation dates alone and written as the table `curve`, so that
+    `calibration.calibrate` can apply it to later scores.
+    """
+    from decoupling.plans.scoring import scored_labels
+
+    rows = with_split(scored_labels(spark, source).where(F.abs("p_anom") < float("inf")))
+    fitted = calibration.fit_curve(rows.where("split = 'validation'").select(F.col("p_anom").alias("score"), "label"))
+    curve = replace_table(fitted, f"{_tables(spark, source, 'calibration_job')}/curve")
+    return calibration.calibrate(rows, curve).select("date", "symbol", "split", "p_anom", "label", "p_calibrated")
