@@ -18,6 +18,10 @@ TRAIN_RATIO = 0.7
 VALIDATION_RATIO = 0.15
 BATCH_SIZE = 32
 
+# Sequences are dealt into at least this many shards, and into more once a shard would hold more than its share.
+LEAST_SHARDS = 8
+SHARD_ROWS = 1_000_000
+
 
 def chronological_split(rows: DataFrame, train: float = TRAIN_RATIO, validation: float = VALIDATION_RATIO) -> DataFrame:
     """(date, split) for every distinct date: the first floor(n·train) dates train,
@@ -82,13 +86,16 @@ def build_sequences(rows: DataFrame, length: int = 10, vector: str = "scaled", l
     return seqs.select(key, "end_date", F.transform("_steps", lambda s: s["v"]).alias("x"), F.transform("_steps", lambda s: s["l"]).alias("y"))
 
 
-def assign_batches(seqs: DataFrame, batch_size: int = BATCH_SIZE, shards: int = 8, shuffle: bool = True, seed: int = 42, epoch: int = 0, key: str = "symbol", order: str = "end_date") -> DataFrame:
+def assign_batches(seqs: DataFrame, batch_size: int = BATCH_SIZE, shards: int | None = None, shuffle: bool = True, seed: int = 42, epoch: int = 0, key: str = "symbol", order: str = "end_date") -> DataFrame:
     """Deals sequences into shards and mini-batches of `batch_size`, keeping each shard's short last batch.
 
     A shard is a hash of the key, so shards stay the same across epochs; within a
     shard the order is by key (ordered) or by a hash of seed, epoch and key
-    (shuffled), so every epoch has its own reproducible order.
+    (shuffled), so every epoch has its own reproducible order. Unless `shards` is
+    given, their number grows with the sequences, so that one task can sort a shard.
     """
+    if shards is None:
+        shards = max(LEAST_SHARDS, -(-seqs.count() // SHARD_ROWS))
     shard = F.pmod(F.xxhash64(F.col(key), F.col(order)), F.lit(shards)).cast("int")
     rank = F.xxhash64(F.lit(seed), F.lit(epoch), F.col(key), F.col(order)) if shuffle else None
     dealt = seqs.withColumn("shard", shard)

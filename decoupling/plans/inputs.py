@@ -8,7 +8,7 @@ read those tables instead of repeating the work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decoupling.operators.features import feature_frame, resolve_benchmark
@@ -57,9 +57,14 @@ def lazy_feature_frame(spark: SparkSession, source: str) -> DataFrame:
     return label_frame(frame)
 
 
-def complete_rows(frame: DataFrame, benchmark: str) -> DataFrame:
-    """Feature rows: every feature except vix_delta present; the benchmark never qualifies."""
+def is_complete(benchmark: str) -> Column:
+    """Whether a row is a feature row: every feature except vix_delta present; the benchmark never qualifies."""
     cond = F.col("symbol") != F.lit(benchmark)
     for c in COMPLETE_FEATURES:
         cond = cond & F.col(c).isNotNull()
-    return frame.where(cond)
+    return cond
+
+
+def complete_rows(frame: DataFrame, benchmark: str) -> DataFrame:
+    """The feature rows of a frame."""
+    return frame.where(is_complete(benchmark))

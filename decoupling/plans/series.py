@@ -13,18 +13,17 @@ from decoupling.operators import cleaning
 from decoupling.operators.features import daily_inputs, index_on_calendar, simple_returns as add_returns, log_returns as add_log_returns
 from decoupling.operators.features import rolling_volatility as add_volatility
 from decoupling.plans import inputs
-from decoupling.sources.quotes import missing_cells
+from decoupling.sources.quotes import fill_gaps, missing_cells
 from decoupling.sources.tables import PRICE_FIELDS, PRICES
 from decoupling.workspace import bounded_broadcast
 
 
 def missing_count(spark: SparkSession, source: str) -> DataFrame:
     """NULL cells per price column in the panel before and after the repair."""
-    before = missing_cells(inputs.lazy_raw_panel(spark, source))
-    after = missing_cells(inputs.lazy_panel(spark, source))
-    b = before.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("before")) for c in PRICE_FIELDS])))
-    a = after.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("after")) for c in PRICE_FIELDS])))
-    return b.join(a, "column_name").select("column_name", F.col("before").cast("bigint"), F.col("after").cast("bigint"))
+    raw = {c: f"raw_{c}" for c in PRICE_FIELDS}
+    panel = inputs.lazy_raw_panel(spark, source).withColumns({kept: F.col(c) for c, kept in raw.items()})
+    counts = missing_cells(fill_gaps(panel, PRICE_FIELDS), [*raw, *raw.values()])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(kept).alias("before"), F.col(c).alias("after")) for c, kept in raw.items()])))
 
 
 def forward_fill(spark: SparkSession, source: str) -> DataFrame:
@@ -141,11 +140,8 @@ def breakdown_view(spark: SparkSession, source: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, source: str) -> DataFrame:
     """Panel rows in and feature rows kept, per symbol."""
-    frame = inputs.lazy_feature_frame(spark, source)
-    bench = inputs.benchmark_of(spark, source)
-    kept = inputs.complete_rows(frame, bench).select("date", "symbol").withColumn("_kept", F.lit(1))
-    both = frame.select("date", "symbol").join(kept, ["date", "symbol"], "left")
-    return both.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_in"), F.count("_kept").alias("rows_kept"))
+    kept = F.count_if(inputs.is_complete(inputs.benchmark_of(spark, source)))
+    return inputs.lazy_feature_frame(spark, source).groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_in"), kept.alias("rows_kept"))
 
 
 def lazy_features(spark: SparkSession, source: str) -> DataFrame:
