@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decoupling.llm.scratch import written
+from decoupling.workspace import growing
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -16,12 +17,12 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its smallest neighbour."""
     both = edges.union(edges.select("b", "a"))
-    return both.join(_smallest_neighbours(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return both.join(growing(_smallest_neighbours(both)), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them; `edges` run from larger to smaller."""
-    joined = edges.join(_smallest_neighbours(edges), "a")
+    joined = edges.join(growing(_smallest_neighbours(edges)), "a")
     own = joined.select("a", F.col("least").alias("b"))
     return own.union(joined.select(F.col("b").alias("a"), F.col("least").alias("b"))).where("a != b")
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from decoupling.llm.batches import text_slices, texts_of
 from decoupling.llm.components import component_roots
 from decoupling.llm.scratch import written
+from decoupling.workspace import growing
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -85,7 +86,7 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     questions = questions.select("a", "half", F.col("value").bitwiseXOR(F.col("change")).alias("value"))
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     met = questions.alias("q").join(
-        table.alias("t"),
+        growing(table).alias("t"),
         (F.col("q.half") == F.col("t.half")) & (F.col("q.value") == F.col("t.value")) & (F.col("a") < F.col("b")) & (distance <= max_distance),
     )
     return met.select("a", "b").distinct()
@@ -102,6 +103,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
     prints = written(fingerprints(docs, shingle_words), "fingerprints")
     first = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = component_roots(close_pairs(first, max_distance)).withColumnRenamed("node", "fingerprint")
-    linked = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    linked = first.join(growing(roots), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(linked.join(groups, "root").select("fingerprint", "component_id"), "fingerprint")
+    found = linked.join(growing(groups), "root").select("fingerprint", "component_id")
+    return prints.join(growing(found), "fingerprint")

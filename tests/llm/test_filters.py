@@ -43,6 +43,11 @@ def test_close_pairs_find_every_distance_within_the_limit(spark):
         assert {tuple(r) for r in near_copies.close_pairs(df, limit).collect()} == pairs
 
 
+def test_close_pairs_of_many_fingerprints_are_not_gathered_on_the_driver(spark):
+    plan = near_copies.close_pairs(spark.range(9).withColumnRenamed("id", "fingerprint"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 130)] + [(5, 5), (1, 2)]
     roots = {r.node: r.root for r in component_roots(spark.createDataFrame(edges, "a long, b long")).collect()}
