@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from decoupling.llm import decontamination, near_copies, packing, quality_classifier, repeated_text
 from decoupling.llm.scratch import written
+from decoupling.workspace import growing
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose doc_id is chosen; a null id matches a null id."""
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(chosen.select("doc_id"), F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi").select("row.*")
+    return rows.join(growing(chosen.select("doc_id")), F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi").select("row.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from decoupling.llm.batches import text_slices, texts_of
 from decoupling.llm.scratch import passing_tables, written
+from decoupling.workspace import growing
 
 # Fewest words of a repeated passage that is taken out.
 MIN_WORDS = 20
@@ -93,7 +94,7 @@ def unit_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     keys = ["_id", "_no_id", "text_key"]
     texts = keyed(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")).dropDuplicates(keys)
     by_text = keyed(wanted).groupBy(*keys).agg(F.collect_set("unit").alias("units"))
-    return texts.join(by_text, keys).select("doc_id", "text_key", "units", "text").mapInArrow(cut, WORD_SCHEMA)
+    return texts.join(growing(by_text), keys).select("doc_id", "text_key", "units", "text").mapInArrow(cut, WORD_SCHEMA)
 
 
 _WORD_TYPES = {"doc_id": pa.int64(), "text_key": pa.int64(), "unit": pa.int32(), "words": pa.list_(pa.string())} | dict.fromkeys(("starts", "ends"), pa.list_(pa.int32()))
@@ -120,7 +121,7 @@ def _extended(docs: DataFrame, runs: DataFrame, first: DataFrame) -> DataFrame:
         ("other", words.select(place, content.alias("other_words"))),
     ):
         same = [F.col(f"side.{name}.{c}").eqNullSafe(F.col(f"_place.{c}")) for c in ("doc_id", "text_key", "unit")]
-        sides = sides.join(facts, same, "left").drop("_place")
+        sides = sides.join(growing(facts), same, "left").drop("_place")
     ahead = F.col("side.step") > 0
     from_run = lambda column: F.when(ahead, F.col(column)).otherwise(F.reverse(column))
     equal = F.zip_with(from_run("own_words.words"), from_run("other_words.words"), lambda a, b: a.eqNullSafe(b))
@@ -155,7 +156,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
         # Read back, the first occurrences leave Spark free to split a digest that is everywhere over many tasks.
         first = written(first, "first-occurrences")
-        repeats = units.join(first, "digest").where(place != F.col("first"))
+        repeats = units.join(growing(first), "digest").where(place != F.col("first"))
         # Neighbouring units are as far apart as their ranks.
         document = Window.partitionBy("doc_id", "text_key").orderBy("unit")
         repeats = repeats.dropDuplicates(["doc_id", "text_key", "unit"]).withColumn("run", F.col("unit") - F.row_number().over(document))
@@ -184,5 +185,5 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     before = F.transform("cuts", lambda cut, k: F.substring(text, from_end(k) + 1, cut["start"] - from_end(k)))
     after = F.substring(text, F.element_at("cuts", -1)["end"] + 1, F.length(text))
     kept = F.when(F.col("cuts").isNull(), text).otherwise(F.concat(F.array_join(before, ""), after))
-    joined = rows.join(cuts, same, "left")
+    joined = rows.join(growing(cuts), same, "left")
     return joined.select(*(kept.alias("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
