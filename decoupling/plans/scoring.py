@@ -13,7 +13,7 @@ from decoupling.functions import above, indicator, nan_to_null
 from decoupling.operators import markov, metrics
 from decoupling.sources.quotes import latest_per_key
 from decoupling.sources.tables import read_table
-from decoupling.workspace import by_series
+from decoupling.workspace import by_series, growing
 
 TAU_GRID = [round(0.5 + 0.05 * i, 2) for i in range(9)]
 K_GRID = [1, 2, 3, 4, 5]
@@ -41,7 +41,7 @@ def panel_labels(spark: SparkSession, source: str) -> DataFrame:
 def scored_labels(spark: SparkSession, source: str) -> DataFrame:
     """Stored scores (NULL scores dropped first) joined to the breakdown labels."""
     scores = latest_scores(spark, source, drop_null_first=True)
-    return scores.join(panel_labels(spark, source), ["date", "symbol"]).select("date", "symbol", "p_anom", "label")
+    return scores.join(growing(panel_labels(spark, source)), ["date", "symbol"]).select("date", "symbol", "p_anom", "label")
 
 
 def threshold_scores(spark: SparkSession, source: str, cutoff: float = 0.5, inclusive: bool = False) -> DataFrame:
@@ -123,7 +123,7 @@ def tune_run_rule(filtered: DataFrame, labels: DataFrame, taus=TAU_GRID, ks=K_GR
     labelled, the defaults (0.7, 3, 0) are returned.
     """
     tagged = labels.select("date", "symbol", "label", F.lit(True).alias("_labelled"))
-    rows = filtered.select("date", "symbol", "post_anomalous").join(tagged, ["date", "symbol"], "left")
+    rows = filtered.select("date", "symbol", "post_anomalous").join(growing(tagged), ["date", "symbol"], "left")
     grid = by_series(rows).select("date", "symbol", "post_anomalous", "label", "_labelled", F.explode(F.array(*[F.lit(float(t)) for t in taus])).alias("tau"))
     grid = grid.withColumn("_above", indicator(F.col("post_anomalous") > F.col("tau")))
     w = Window.partitionBy("symbol", "tau").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)

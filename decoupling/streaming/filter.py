@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from decoupling.functions import nan_to_null
 from decoupling.operators.markov import check_transitions, default_transitions, filter_scores
 from decoupling.sources.sinks import current_snapshot, replace_table
+from decoupling.workspace import growing
 
 STATE = T.StructType(
     [
@@ -110,7 +111,7 @@ def stream_filter(scores: DataFrame, folder: str, checkpoint: str, matrix=None,
             replace_table(fresh, path)
             return
         old = spark.read.parquet(snap)
-        replace_table(old.join(fresh.select("date", "symbol"), ["date", "symbol"], "left_anti").unionByName(fresh), path)
+        replace_table(old.join(growing(fresh.select("date", "symbol")), ["date", "symbol"], "left_anti").unionByName(fresh), path)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
