@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decoupling.operators import features, labels
+from decoupling.operators import features, labels, rolling
 from decoupling.plans import inputs, jobs
 from decoupling.sources.quotes import BENCHMARK
 from decoupling.workspace import bounded_broadcast, by_series
@@ -37,13 +37,19 @@ SWEEP = {
 }
 
 
-def _with_setting(rows: DataFrame, name: str, given: Settings, bench: str, bench_ret: str) -> DataFrame:
+def _trailing(name: str, given: Settings, bench: str, bench_ret: str) -> list:
+    """The trailing statistics of a setting's features."""
+    own = lambda column: f"{name}_{column}"
+    return [
+        rolling.Deviation("returns", given.volatility, own("volatility")),
+        rolling.Correlation("returns", bench_ret, given.correlation, own("corr"), apart=bench),
+        *(rolling.ZScore(own(column), given.zscore, own(f"{column}_zscore")) for column in ("corr", "volatility")),
+    ]
+
+
+def _with_labels(rows: DataFrame, name: str, given: Settings, bench: str) -> DataFrame:
     """Add the setting's label and `complete`, whether all its features but the index change are there."""
     own = lambda column: f"{name}_{column}"
-    rows = features.rolling_volatility(rows, given.volatility, out=own("volatility"))
-    rows = features.rolling_correlation(rows, given.correlation, bench=bench_ret, out=own("corr"), benchmark=bench)
-    for column in ("corr", "volatility"):
-        rows = features.rolling_zscore(rows, own(column), own(f"{column}_zscore"), given.zscore)
     rows = labels.correlation_delta(rows, given.change_window, own("corr"), own("delta"))
     rows = labels.breakdown_trigger(rows, given.level, given.change, own("corr"), own("delta"), own("trigger"))
     rows = labels.breakdown_labels(rows, given.dwell, own("trigger"), own("label"))
@@ -65,9 +71,10 @@ def compare_settings(prices: DataFrame, index: DataFrame, sweep: dict[str, Setti
     for bench, column in columns.items():
         days = days.join(features.benchmark_returns(prices, bench).withColumnRenamed("bench_ret", column), "date", "left")
     rows = features.log_returns(features.simple_returns(by_series(prices.select("date", "symbol", "close"))))
-    rows = rows.join(bounded_broadcast(days), "date", "left")
+    stats = [stat for name, given in sweep.items() for stat in _trailing(name, given, benches[name], columns[benches[name]])]
+    rows = rolling.with_trailing(rows.join(bounded_broadcast(days), "date", "left"), stats)
     for name, given in sweep.items():
-        rows = _with_setting(rows, name, given, benches[name], columns[benches[name]])
+        rows = _with_labels(rows, name, given, benches[name])
 
     def counted(name: str) -> Column:
         labelled = F.col(f"{name}_label") == 1
