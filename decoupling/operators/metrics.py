@@ -19,6 +19,12 @@ from decoupling.functions import indicator, with_scalars
 SCORE_BUCKETS = 128
 
 
+def _at_or_below(cuts: str, value: str) -> Column:
+    """How many of the ascending cuts are at or below the value, by binary search."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(SCORE_BUCKETS.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.try_element_at(cuts, at + step) <= F.col(value), step).otherwise(0))
+
+
 def score_table(
     scored: DataFrame, score: str = "score", label: str = "label", buckets: int = SCORE_BUCKETS, groups: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -36,8 +42,7 @@ def score_table(
     st = rows.groupBy(*groups, "score").agg(F.sum("label").alias("pos"), (F.count(F.lit(1)) - F.sum("label")).alias("neg"))
     cuts = st.groupBy(*groups).agg(F.percentile_approx("score", [k / buckets for k in range(1, buckets + 1)]).alias("_cuts"))
     st = st.join(F.broadcast(cuts), list(groups)) if groups else with_scalars(st, cuts)
-    above = F.size(F.filter("_cuts", lambda cut: cut > F.col("score")))
-    st = st.withColumn("bucket", above).drop("_cuts")
+    st = st.withColumn("bucket", F.size("_cuts") - _at_or_below("_cuts", "score")).drop("_cuts")
     per_bucket = st.groupBy(*groups, "bucket").agg(
         F.sum("pos").alias("b_pos"),
         F.sum("neg").alias("b_neg"),
