@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from decoupling.functions import with_scalars
-from decoupling.workspace import ROWS_PER_TASK_CONF, by_series, series_partitions
+from decoupling.workspace import ROWS_PER_TASK_CONF, bounded_broadcast, by_series, series_partitions
 
 
 def test_partitions_follow_the_shuffle_setting_and_grow_with_rows(spark):
@@ -37,3 +37,18 @@ def test_more_than_one_row_is_refused(spark):
     rows = spark.range(3)
     with pytest.raises(Exception):
         with_scalars(rows, rows.select(F.col("id").alias("other"))).collect()
+
+
+@pytest.mark.parametrize("limit", [3, 5, 100])
+def test_a_broadcast_side_is_derived_once(spark, limit):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    side = spark.range(5).selectExpr("id", "if(id = 3, null, date_add(date'2024-01-01', int(id))) as day").coalesce(1)
+    joined = spark.range(9).join(bounded_broadcast(side.mapInPandas(counted, side.schema), limit), "id")
+    assert sorted(map(tuple, joined.collect()), key=lambda row: row[0]) == sorted(map(tuple, side.collect()), key=lambda row: row[0])
+    assert limit < 5 or read.value == 5
