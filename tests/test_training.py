@@ -94,3 +94,25 @@ def test_sequence_scoring_on_spark_matches_numpy(spark):
     for i in range(5):
         assert np.allclose(got[i], expected[i])
     assert got[5] is None
+
+
+def test_an_epoch_equals_the_steps_taken_by_hand(spark):
+    # Made-up rows in one shard: the epoch must take each mini-batch as a plain loop does.
+    rng = np.random.default_rng(8)
+    rows = [("S", i, [float(v) for v in rng.normal(size=3)], int(i % 3 == 0)) for i in range(70)]
+    sharded = training.shard_rows(spark.createDataFrame(rows, "symbol string, date long, scaled array<double>, label int"), 1).cache()
+    shape = training.Shape(3, 4)
+    start = training.TrainState(training.init_params(shape), np.zeros(shape.size()), np.zeros(shape.size()))
+    state, loss = training.train_epoch(sharded, start, shape, epoch=2, seed=5)
+    held = sharded.collect()
+    x, y = np.array([r.x for r in held], dtype=np.float32), np.array([r.y for r in held], dtype=np.float32)
+    params, m, v = (part.astype(np.float32) for part in (start.params, start.m, start.v))
+    draws, total = np.random.default_rng([5, 2, 0]), 0.0
+    order = draws.permutation(len(y))
+    for step, at in enumerate(range(0, len(y), 32), 1):
+        took = order[at : at + 32]
+        part, grad = training.loss_and_grad(params, shape, x[took], y[took], 0.2, draws)
+        params, m, v = training.adam_step(params, grad / len(took), m, v, step, 1e-3)
+        total += part
+    assert state.t == 3 and np.isclose(loss, total / len(y))
+    assert np.allclose(state.params, params, atol=1e-7) and np.allclose(state.v, v, atol=1e-9)
