@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
 
 from decoupling.plans import feeds, jobs, landing
-from decoupling.sources.tables import read_table
+from decoupling.sources.tables import PRICES, read_table
 
 
 def same_rows(a, b):
@@ -71,3 +72,13 @@ def test_load_report_counts(spark, sf001):
     assert report["rows_read"] == read_table(spark, sf001, "quotes").count()
     assert report["conflicting_keys"] > 0 and report["repeated_keys"] > 0
     assert all(v == 0 for v in report["missing_after"].values())
+
+
+def test_wide_frame_finds_its_columns_without_testing_every_symbol(spark):
+    day = datetime.date(2024, 1, 2)
+    rows = [(day, s, 1.0, None, 3.0, 4.0, 5.0, k) for k, s in enumerate(["A.B", "C`D", "E"])] + [(day, "F", *[None] * 6)]
+    panel = spark.createDataFrame(rows, PRICES)
+    wide = feeds.wide_frame(panel, ["A.B", "C`D", "E", "F"])
+    assert wide.columns[:2] == ["date", "open_A.B"] and len(wide.columns) == 1 + 4 * 6
+    assert "CASE WHEN" not in wide._jdf.queryExecution().optimizedPlan().toString()
+    same_rows(feeds.long_frame(wide, ["A.B", "C`D", "E", "F"]), panel.where("symbol != 'F'"))
