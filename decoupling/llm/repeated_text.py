@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decoupling.llm.batches import text_slices, texts_of
@@ -28,7 +28,7 @@ MIN_WORDS = 20
 _UNIT = re.compile(r"(?:[^\n.!?]++|[.!?]++(?=\S))++[.!?]*+|[.!?]++")
 _WORD = re.compile(r"[^\W_]+")
 
-UNIT_SCHEMA = "doc_id long, text_key long, starts array<int>, ends array<int>, sizes array<int>, digests array<binary>"
+UNIT_SCHEMA = "doc_id long, text_key long, starts array<int>, ends array<int>, sizes array<int>, edges array<int>, digests array<binary>"
 WORD_SCHEMA = "doc_id long, text_key long, unit int, words array<string>, starts array<int>, ends array<int>"
 
 
@@ -37,14 +37,16 @@ def text_units(text: str) -> list[tuple[int, int]]:
     return [span for span in (match.span() for match in _UNIT.finditer(text)) if _WORD.search(text, *span)]
 
 
-def unit_digests(text: str) -> tuple[list[int], list[int], list[int], list[bytes]]:
-    """Where the units of `text_units` start and end, how many words they have, and what these say.
+def unit_digests(text: str) -> tuple[list[int], list[int], list[int], list[int], list[bytes]]:
+    """Where the units of `text_units` start and end, how many words they have, what stands beside them, and what they say.
 
-    Case, punctuation and white space don't count towards the digest.
+    Case, punctuation and white space don't count towards the digest. What stands beside a unit is
+    told by 15 bits of the word before it and 15 bits of the word after it, zero where there is none.
     """
     import xxhash
 
-    starts, ends, sizes, digests = [], [], [], []
+    brief = lambda word: 1 + xxhash.xxh32_intdigest(word) % 0x7FFF
+    starts, ends, sizes, digests, opening, closing = [], [], [], [], [], [0]
     for match in _UNIT.finditer(text):
         words = _WORD.findall(match[0].lower())
         if words:
@@ -52,7 +54,10 @@ def unit_digests(text: str) -> tuple[list[int], list[int], list[int], list[bytes
             ends.append(match.end())
             sizes.append(len(words))
             digests.append(xxhash.xxh3_128_digest(" ".join(words)))
-    return starts, ends, sizes, digests
+            opening.append(brief(words[0]))
+            closing.append(brief(words[-1]))
+    edges = [before << 15 | after for before, after in zip(closing, [*opening[1:], 0])] if digests else []
+    return starts, ends, sizes, edges, digests
 
 
 def corpus_units(docs: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -64,13 +69,13 @@ def corpus_units(docs: DataFrame, store: Callable[[DataFrame, str], DataFrame])
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=4 << 20):
             found = list(zip(*map(unit_digests, texts_of(batch))))
-            lists = [pa.array(values, pa.list_(kind)) for values, kind in zip(found, (pa.int32(), pa.int32(), pa.int32(), pa.binary()))]
+            lists = [pa.array(values, pa.list_(kind)) for values, kind in zip(found, (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *lists], names=names)
 
-    names = ["doc_id", "text_key", "starts", "ends", "sizes", "digests"]
+    names = ["doc_id", "text_key", "starts", "ends", "sizes", "edges", "digests"]
     stored = store(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(cut, UNIT_SCHEMA), "units")
-    units = stored.select("doc_id", "text_key", F.posexplode(F.arrays_zip("starts", "ends", "sizes", "digests")).alias("unit", "of"))
-    columns = (F.col(f"of.{many}").alias(one) for many, one in (("starts", "start"), ("ends", "end"), ("sizes", "n_words"), ("digests", "digest")))
+    units = stored.select("doc_id", "text_key", F.posexplode(F.arrays_zip("starts", "ends", "sizes", "edges", "digests")).alias("unit", "of"))
+    columns = (F.col(f"of.{many}").alias(one) for many, one in (("starts", "start"), ("ends", "end"), ("sizes", "n_words"), ("edges", "edges"), ("digests", "digest")))
     return units.select("doc_id", "text_key", "unit", *columns)
 
 
@@ -100,18 +105,28 @@ def unit_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 _WORD_TYPES = {"doc_id": pa.int64(), "text_key": pa.int64(), "unit": pa.int32(), "words": pa.list_(pa.string())} | dict.fromkeys(("starts", "ends"), pa.list_(pa.int32()))
 
 
+def _may_go_on(edge: str, step: int) -> Column:
+    """Whether the words next to a run's first or last unit may be alike; they differ for certain if it's false."""
+    word = lambda edges: F.shiftright(edges, 15) if step < 0 else F.col(edges).bitwiseAND(0x7FFF)
+    own, other = word(f"{edge}.edges"), word(f"{edge}.first.edges")
+    return (own != 0) & (own == other)
+
+
 def _extended(docs: DataFrame, runs: DataFrame, first: DataFrame) -> DataFrame:
     """The runs with the words before and after them that also stand beside the first occurrence.
 
     n_alike counts all of these words. A neighbour that is itself a first occurrence stays
     whole, since its repeats go: its words count there, but not in n_words, start and end.
+    Texts are only looked into where the next word may be alike.
     """
     beside = lambda edge, step: F.struct(
         F.lit(step).alias("step"),
+        _may_go_on(edge, step).alias("open"),
         F.struct("doc_id", "text_key", (F.col(f"{edge}.unit") + step).alias("unit")).alias("own"),
         F.struct(f"{edge}.first.doc_id", f"{edge}.first.text_key", (F.col(f"{edge}.first.unit") + step).alias("unit")).alias("other"),
     )
-    sides = runs.withColumn("side", F.explode(F.array(beside("head", -1), beside("tail", 1))))
+    all_sides = runs.withColumn("side", F.explode(F.array(beside("head", -1), beside("tail", 1)))).drop("head", "tail")
+    sides = all_sides.where("side.open")
     wanted = sides.select(F.explode(F.array("side.own", "side.other")).alias("place")).select("place.*")
     words = written(unit_words(docs, wanted), "neighbouring-words")
     place, content = F.struct("doc_id", "text_key", "unit").alias("_place"), F.struct("words", "starts", "ends")
@@ -132,9 +147,12 @@ def _extended(docs: DataFrame, runs: DataFrame, first: DataFrame) -> DataFrame:
     sides = sides.withColumn("alike", more).withColumn("more", F.when(F.col("stays"), 0).otherwise(F.col("alike")))
     start = F.when(~ahead & (F.col("more") > 0), F.try_element_at("own_words.starts", -F.greatest("more", F.lit(1))))
     end = F.when(ahead & (F.col("more") > 0), F.try_element_at("own_words.ends", F.greatest("more", F.lit(1))))
-    return sides.groupBy("doc_id", "text_key", "run").agg(
-        F.min(F.coalesce(start, "start")).alias("start"),
-        F.max(F.coalesce(end, "end")).alias("end"),
+    own = ["doc_id", "text_key", "run", "n_words", "first_ids"]
+    compared = sides.select(*own, F.coalesce(start, "start").alias("start"), F.coalesce(end, "end").alias("end"), "more", "alike")
+    closed = all_sides.where("NOT side.open").select(*own, "start", "end", F.lit(0).alias("more"), F.lit(0).alias("alike"))
+    return compared.unionByName(closed).groupBy("doc_id", "text_key", "run").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
         (F.first("n_words") + F.sum("more")).alias("n_words"),
         F.first("first_ids").alias("first_ids"),
         (F.first("n_words") + F.sum("alike")).alias("n_alike"),
@@ -152,22 +170,24 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     with passing_tables(docs.sparkSession) as store:
         units = corpus_units(docs, store)
-        place = F.struct("doc_id", "text_key", "unit")
+        place = F.struct("doc_id", "text_key", "unit", "edges")
         first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
         # Read back, the first occurrences leave Spark free to split a digest that is everywhere over many tasks.
         first = written(first, "first-occurrences")
         repeats = units.join(growing(first), "digest").where(place != F.col("first"))
-        # Neighbouring units are as far apart as their ranks.
+        # Neighbouring units are as far apart as their ranks. Dealt out by text once, they are ranked and gathered where they are.
         document = Window.partitionBy("doc_id", "text_key").orderBy("unit")
-        repeats = repeats.dropDuplicates(["doc_id", "text_key", "unit"]).withColumn("run", F.col("unit") - F.row_number().over(document))
+        repeats = repeats.repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "unit"]).withColumn("run", F.col("unit") - F.row_number().over(document))
         runs = repeats.groupBy("doc_id", "text_key", "run").agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.sum("n_words").alias("n_words"),
             F.array_sort(F.collect_set("first.doc_id")).alias("first_ids"),
-            F.min(F.struct("unit", "first")).alias("head"),
-            F.max(F.struct("unit", "first")).alias("tail"),
+            F.min(F.struct("unit", "first", "edges")).alias("head"),
+            F.max(F.struct("unit", "first", "edges")).alias("tail"),
         )
+        # A run with too few words that can't go on at either end is no passage.
+        runs = runs.where((F.col("n_words") >= min_words) | _may_go_on("head", -1) | _may_go_on("tail", 1))
         runs = written(runs, "repeated-runs")
     passages = _extended(docs, runs, first)
     return passages.where(F.col("n_alike") >= min_words).drop("run", "n_alike")

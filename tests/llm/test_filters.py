@@ -116,6 +116,16 @@ def test_repeated_passages_may_begin_and_end_inside_sentences(frame):
     assert {r.doc_id: r.text.split() for r in repeated_text.without_passages(docs, passages).collect()}[1] == "Something else goes on.".split()
 
 
+def test_texts_are_read_again_only_where_a_passage_may_go_on(frame, monkeypatch):
+    passage, asked = prose(94, 27), []
+    unit_words = repeated_text.unit_words
+    monkeypatch.setattr(repeated_text, "unit_words", lambda docs, wanted: asked.extend(wanted.collect()) or unit_words(docs, wanted))
+    docs = frame([(1, f"Before it.\n{passage}\nThese words follow."), (2, f"Ahead of this.\n{passage}\nThese words differ."), (3, passage)])
+    found = {r.doc_id: r.n_words for r in repeated_text.repeated_passages(docs).collect()}
+    assert found == {2: 29, 3: 27}
+    assert {(r.doc_id, r.unit) for r in asked} == {(1, 4), (2, 4)}
+
+
 def test_first_occurrences_stay_whole_beside_repeats(frame):
     lines = [f"{prose(k, 8)} total" for k in (91, 92, 93)]
     docs = frame([(1, "\n".join([*lines, *lines[1:], *lines[1:]]))])
