@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from decoupling.plans import feeds, jobs, landing
-from decoupling.sources.tables import PRICES, read_table
+from decoupling.sources.tables import PRICE_FIELDS, PRICES, read_table
 
 
 def same_rows(a, b):
@@ -82,3 +82,11 @@ def test_wide_frame_finds_its_columns_without_testing_every_symbol(spark):
     assert wide.columns[:2] == ["date", "open_A.B"] and len(wide.columns) == 1 + 4 * 6
     assert "CASE WHEN" not in wide._jdf.queryExecution().optimizedPlan().toString()
     same_rows(feeds.long_frame(wide, ["A.B", "C`D", "E", "F"]), panel.where("symbol != 'F'"))
+
+
+def test_late_quotes_are_shuffled_once_and_the_price_table_never(spark, sf001):
+    quotes, table = read_table(spark, sf001, "quotes"), landing.load_quotes(spark, sf001)
+    versions = quotes.where("date < '2000-01-01'").select("symbol", "date", *PRICE_FIELDS, "received_at", "row_id")
+    merged, prices, _ = feeds.merge_quotes(versions, quotes, table)
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert (shuffles(merged), shuffles(prices)) == (1, 1)
